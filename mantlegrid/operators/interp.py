@@ -10,8 +10,11 @@ source cells it needs is absent or NULL, including cells with weight 0.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -197,4 +200,6 @@ def cubic_layer_weights(axis: DataFrame, targets: DataFrame) -> DataFrame:
         )
 
     schema = "model_id long, target_depth_km double, src_depth_km double, w double, n_layers long"
+    # Ship the solver by value so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return rows.groupBy("model_id", "target_depth_km").applyInPandas(solve, schema)

@@ -9,6 +9,21 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "mantlegrid.output.dir"
 """Session setting naming the shared folder for tables the jobs write."""
 
+SAFE_SETTINGS = {
+    # A union whose inputs share a hash partitioning may report that
+    # partitioning as its own; together with adaptive execution reusing
+    # exchanges this mis-aligns join inputs (wrong rows or a failed job),
+    # so the jobs switch that optimisation off.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+"""Settings every job needs for correct results, applied to whatever session runs it."""
+
+
+def apply_safe_settings(spark: SparkSession) -> None:
+    for key, value in SAFE_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
 
 def build_session(
     app: str = "mantlegrid",
@@ -39,6 +54,7 @@ def build_session(
     }
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
+    conf.update(SAFE_SETTINGS)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

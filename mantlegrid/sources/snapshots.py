@@ -82,3 +82,15 @@ def read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     instead of the type Spark would infer from folder names.
     """
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Persist an intermediate result and continue from the stored copy.
+
+    Used where a job reads one intermediate several times (for instance a
+    grid and the axes derived from it): the plan after this point starts
+    from files instead of re-running, and re-planning, the whole lineage.
+    The copy sits in the shared output folder, so it survives lost
+    executors, unlike a cache or a local checkpoint.
+    """
+    return write_table(df, path)

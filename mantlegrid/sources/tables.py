@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mantlegrid.session import apply_safe_settings
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -11,6 +13,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table (``<root>/<name>.parquet``); columns are pruned by Catalyst."""
+    apply_safe_settings(spark)
     return spark.read.parquet(table_path(root, name))
 
 
