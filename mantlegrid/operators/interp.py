@@ -39,18 +39,24 @@ def count_at_most(axis: Column, x: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(BSEARCH_STEPS)), init, step)["lo"]
 
 
-def bracket(axis: Column, x: Column) -> Column:
-    """struct(j, t): the pair axis[j] <= x < axis[j+1], or the end pair beyond the ends.
+def with_bracket(df: DataFrame, name: str, axis: Column, x: Column) -> DataFrame:
+    """Add struct column ``name`` = (j, t): axis[j] <= x < axis[j+1], or the end pair beyond the ends.
 
     ``t = (x - axis[j]) / (axis[j+1] - axis[j])`` lies outside [0, 1] when
-    extrapolating. NULL for axes with fewer than two values.
+    extrapolating; NULL for axes with fewer than two values. The search
+    runs once per row into its own column, so later references to j and t
+    do not repeat it.
     """
     n = F.size(axis)
-    j = F.least(F.greatest(count_at_most(axis, x) - 1, F.lit(0)), n - 2)
-    a0 = F.element_at(axis, j + 1)
-    a1 = F.element_at(axis, j + 2)
+    df = df.withColumn(f"{name}_cnt", count_at_most(axis, x))
+    j = F.least(F.greatest(F.col(f"{name}_cnt") - 1, F.lit(0)), n - 2).cast("int")
+    df = df.withColumn(f"{name}_j", j)
+    jc = F.col(f"{name}_j")
+    a0 = F.element_at(axis, jc + 1)
+    a1 = F.element_at(axis, jc + 2)
     t = (x - a0) / (a1 - a0)
-    return F.when(n >= 2, F.struct(j.cast("int").alias("j"), t.alias("t")))
+    df = df.withColumn(name, F.when(n >= 2, F.struct(jc.alias("j"), t.alias("t"))))
+    return df.drop(f"{name}_cnt", f"{name}_j")
 
 
 def linear_corners(prefix: str, br: Column) -> Column:
