@@ -37,8 +37,7 @@ def cart_to_sph(x: Column, y: Column, z: Column) -> dict[str, Column]:
     """(r, azimuth, pole) in radians; pole is NULL at the origin."""
     r = F.sqrt(x * x + y * y + z * z)
     azimuth = F.atan2(y, x)
-    ratio = F.try_divide(z, r)
-    pole = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio)))
+    pole = F.when(r != 0, F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), z / r))))
     return {"r": r, "azimuth": azimuth, "pole": pole}
 
 

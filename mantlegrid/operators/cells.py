@@ -26,13 +26,14 @@ def valid_coordinates() -> F.Column:
     return (F.abs(F.col("lat")) <= 90) & (F.col("lon") >= -180) & (F.col("lon") <= 360)
 
 
-def merge_revisions(cells: DataFrame, with_stats: bool = True) -> DataFrame:
+def merge_revisions(cells: DataFrame, with_stats: bool = True, extra_keys=()) -> DataFrame:
     """Current cell table: one row per (model_id, depth_km, lat, lon).
 
     The latest ``loaded_at`` wins, then the larger ``batch_id``. With
     ``with_stats`` the result also carries ``n_deliveries`` (input rows of
     the cell, repeats counted) and ``revised`` (delivered in more than one
     batch). Idempotent: merging the result with itself changes nothing.
+    ``extra_keys`` merge separately within each value of those columns.
     """
     valid = cells.where(valid_coordinates())
     latest = F.max(
@@ -48,8 +49,8 @@ def merge_revisions(cells: DataFrame, with_stats: bool = True) -> DataFrame:
             F.count(F.lit(1)).alias("n_deliveries"),
             (F.min("batch_id") != F.max("batch_id")).alias("revised"),
         ]
-    merged = valid.groupBy(*CELL_KEY).agg(*aggs)
-    cols = [F.col(k) for k in CELL_KEY]
+    merged = valid.groupBy(*extra_keys, *CELL_KEY).agg(*aggs)
+    cols = [F.col(k) for k in (*extra_keys, *CELL_KEY)]
     cols += [F.col("latest.batch_id").alias("batch_id"), F.col("latest.loaded_at").alias("loaded_at")]
     cols += [F.col(f"latest.{v}").alias(v) for v in VARIABLES]
     if with_stats:

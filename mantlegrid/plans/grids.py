@@ -218,6 +218,7 @@ def write_canonical_grid(spark: SparkSession, root: str) -> DataFrame:
     path = output_path(spark, "canonical_cells", root)
     sorted_out = out.repartition("model_id").sortWithinPartitions("depth_km", "lat", "lon")
     sorted_out.write.mode("overwrite").partitionBy("model_id").parquet(path)
+    snapshots.mark_committed(spark, path)
     return snapshots.read_back(spark, out, path)
 
 
@@ -234,7 +235,7 @@ def load_canonical_grid(
     the Parquet reader. The table is written first if it is not there yet.
     """
     path = output_path(spark, "canonical_cells", root)
-    if not snapshots.exists(spark, f"{path}/_SUCCESS"):
+    if not snapshots.is_committed(spark, path):
         write_canonical_grid(spark, root)
     stored = spark.read.parquet(path)
     lo, hi = depth_range

@@ -1,8 +1,9 @@
 """Versioned Parquet tables for jobs that upsert or resume.
 
 A table folder holds numbered versions ``v=<n>``; a version counts once
-Spark's ``_SUCCESS`` marker is in it, so a job that stops mid-write leaves
-an uncommitted version that readers ignore and the next run overwrites.
+its ``_COMMITTED`` marker exists, which is created only after the write
+has finished. A job that stops mid-write leaves an uncommitted version
+that readers ignore and the next run overwrites.
 Paths go through Hadoop's FileSystem API and work on any cluster store.
 """
 
@@ -11,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -22,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
@@ -30,7 +39,7 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
             if fs.exists(marker):
                 out.append(int(name[2:]))
     return sorted(out)
@@ -55,9 +64,20 @@ def write_version(df: DataFrame, path: str, version: int, partition_by: list[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    mark_committed(df.sparkSession, target)
     return target
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Create the commit marker of a finished write."""
+    fs, _, jvm = _fs(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, COMMIT_MARKER), True).close()
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{COMMIT_MARKER}")
+
+
 def write_next(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Commit ``df`` as the next version and return it read back from storage."""
     current = latest_version(spark, path)
@@ -72,6 +92,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    mark_committed(df.sparkSession, path)
     return read_back(df.sparkSession, df, path)
 
 
