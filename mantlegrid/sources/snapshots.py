@@ -9,6 +9,8 @@ Paths go through Hadoop's FileSystem API and work on any cluster store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -112,6 +114,8 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     grid and the axes derived from it): the plan after this point starts
     from files instead of re-running, and re-planning, the whole lineage.
     The copy sits in the shared output folder, so it survives lost
-    executors, unlike a cache or a local checkpoint.
+    executors, unlike a cache or a local checkpoint. Every call writes a
+    fresh sub-folder, so a DataFrame staged earlier in the same session
+    never loses its files to a later run of the same job.
     """
-    return write_table(df, path)
+    return write_table(df, f"{path}/run-{uuid.uuid4().hex}")
