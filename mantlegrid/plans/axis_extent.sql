@@ -12,7 +12,9 @@ WITH cleaned AS (
   WHERE abs(lat) <= 90 AND lon >= -180 AND lon <= 360
 ), ranked AS (
   SELECT *,
-    row_number() OVER (PARTITION BY model_id, depth_km, lat, lon ORDER BY loaded_at DESC, batch_id DESC) AS rn,
+    row_number() OVER (PARTITION BY model_id, depth_km, lat, lon ORDER BY loaded_at DESC, batch_id DESC,
+      vpv DESC NULLS LAST, vph DESC NULLS LAST, vsv DESC NULLS LAST, vsh DESC NULLS LAST,
+      rho DESC NULLS LAST, eta DESC NULLS LAST, dvp_pct DESC NULLS LAST, dvs_pct DESC NULLS LAST) AS rn,
     count(*) OVER (PARTITION BY model_id, depth_km, lat, lon) AS n_deliveries,
     min(batch_id) OVER (PARTITION BY model_id, depth_km, lat, lon)
       <> max(batch_id) OVER (PARTITION BY model_id, depth_km, lat, lon) AS revised

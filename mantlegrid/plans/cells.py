@@ -217,9 +217,9 @@ def radial_axis_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wrap_longitude(spark: SparkSession, root: str) -> DataFrame:
-    """Every delivered longitude of each model mapped into [-180, 180), with its row count."""
-    rows = grid_cells(spark, root).groupBy("model_id", "lon").agg(F.count(F.lit(1)).alias("n_rows"))
-    return rows.select("model_id", "lon", wrap_lon("lon").alias("lon_wrapped"), "n_rows")
+    """Every distinct delivered longitude of each model mapped into [-180, 180)."""
+    rows = grid_cells(spark, root).select("model_id", "lon").distinct()
+    return rows.select("model_id", "lon", wrap_lon("lon").alias("lon_wrapped"))
 
 
 def convert_lon_convention(spark: SparkSession, root: str) -> DataFrame:

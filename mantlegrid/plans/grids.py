@@ -86,9 +86,9 @@ def extend_cubic_radial(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _long(df: DataFrame, keys, filled: DataFrame) -> DataFrame:
-    """One row per key and variable the model fills."""
+    """One row per key and variable the model fills, keys first."""
     long = df.unpivot(list(keys), list(VARIABLES), "variable", "value")
-    return long.join(filled, ["model_id", "variable"], "left_semi")
+    return long.join(filled, ["model_id", "variable"], "left_semi").select(*keys, "variable", "value")
 
 
 def depth_slice_map(spark: SparkSession, root: str) -> DataFrame:

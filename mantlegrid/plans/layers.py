@@ -24,7 +24,7 @@ def layer_mean(spark: SparkSession, root: str) -> DataFrame:
 def weighted_layer_mean(spark: SparkSession, root: str) -> DataFrame:
     """Area-weighted (cos latitude) mean per model depth layer, the seam meridian counted once."""
     cells = drop_repeated_meridian(merged_cells(spark, root))
-    return layerops.weighted_layer_means(cells)
+    return layerops.weighted_layer_means(cells).select("model_id", "depth_km", "variable", "mean", "n")
 
 
 def layer_mean_perturbation(spark: SparkSession, root: str) -> DataFrame:
