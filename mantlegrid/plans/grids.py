@@ -10,7 +10,13 @@ from mantlegrid.functions.values import pct_difference, radius_from_depth, veloc
 from mantlegrid.operators import canonical as canon
 from mantlegrid.operators.cells import current_cells, filled_variables
 from mantlegrid.operators.grid import attach_indices, densify, to_bipolar_grid
-from mantlegrid.operators.sampling import horizontal_corners, model_axes, radial_corners, trilinear
+from mantlegrid.operators.sampling import (
+    horizontal_corners,
+    model_axes,
+    radial_corners,
+    trilinear,
+    trilinear_on_grid,
+)
 from mantlegrid.plans.ingest import reference_at_depths
 from mantlegrid.session import output_path
 from mantlegrid.sources import snapshots
@@ -161,35 +167,32 @@ def radial_profile_at_point(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def common_grid_targets(axes: DataFrame) -> DataFrame:
-    """The common regular grid (lat, lon cell centres, standard depths) for every model."""
+def common_grid_axes() -> tuple[list[float], list[float]]:
+    """Latitude and longitude cell centres of the common regular grid."""
     step = COMMON_GRID_STEP_DEG
-    n_lat, n_lon = int(180 / step), int(360 / step)
-    lats = F.transform(F.sequence(F.lit(0), F.lit(n_lat - 1)), lambda i: F.lit(-90.0 + step / 2) + i * F.lit(step))
-    lons = F.transform(F.sequence(F.lit(0), F.lit(n_lon - 1)), lambda i: F.lit(-180.0 + step / 2) + i * F.lit(step))
-    depths = F.array(*[F.lit(d) for d in STANDARD_DEPTHS_KM])
-    t = axes.select("model_id", F.explode(depths).alias("depth_km"), lats.alias("_lats"), lons.alias("_lons"))
-    t = t.select("model_id", "depth_km", F.explode("_lats").alias("lat"), "_lons")
-    t = t.select("model_id", "depth_km", "lat", F.explode("_lons").alias("lon"))
-    return t.withColumn("r", radius_from_depth("depth_km"))
+    lats = [-90.0 + step / 2 + i * step for i in range(int(180 / step))]
+    lons = [-180.0 + step / 2 + i * step for i in range(int(360 / step))]
+    return lats, lons
+
+
+def regridded(spark: SparkSession, root: str, variables=VARIABLES) -> DataFrame:
+    """Every model on the common grid at the standard depths, one column per variable."""
+    cells = to_bipolar_grid(_merged(spark, root).select("model_id", "depth_km", "lat", "lon", *variables))
+    lats, lons = common_grid_axes()
+    return trilinear_on_grid(cells, model_axes(cells), STANDARD_DEPTHS_KM, lats, lons, list(variables))
 
 
 def regrid_model(spark: SparkSession, root: str) -> DataFrame:
     """Every model resampled onto the common 5-degree grid at the standard depths (trilinear)."""
-    grid, axes = sampling_grid(spark, root)
-    filled = filled_variables(grid)
-    ok = axes.where((F.size("r_axis") >= 2) & (F.size("lat_axis") >= 2) & (F.size("lon_axis") >= 2))
-    targets = common_grid_targets(ok)
-    values = trilinear(grid, ok, targets, ["model_id", "depth_km", "lat", "lon"], list(VARIABLES))
-    return _long(values, ["model_id", "depth_km", "lat", "lon"], filled)
+    cells = _merged(spark, root)
+    return _long(regridded(spark, root), ["model_id", "depth_km", "lat", "lon"], filled_variables(cells))
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Agreement of every model's shear speed (vsv, m/s) with model 1 on the common grid, per depth."""
-    regridded = snapshots.stage(spark, regrid_model(spark, root), output_path(spark, "staging/regrid", root))
-    vsv = regridded.where(F.col("variable") == "vsv").where(F.col("value").isNotNull())
+    vsv = regridded(spark, root, ["vsv"]).where(F.col("vsv").isNotNull())
     units = earth_models(spark, root).select("model_id", velocity_factor("velocity_unit").alias("_f"))
-    vsv = vsv.join(units, "model_id").withColumn("value", F.col("value") * F.col("_f")).drop("_f")
+    vsv = vsv.join(units, "model_id").select("model_id", "depth_km", "lat", "lon", (F.col("vsv") * F.col("_f")).alias("value"))
     base = vsv.where(F.col("model_id") == 1).select("depth_km", "lat", "lon", F.col("value").alias("v1"))
     other = vsv.where(F.col("model_id") != 1)
     pairs = other.join(base, ["depth_km", "lat", "lon"])
