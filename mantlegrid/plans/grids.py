@@ -74,21 +74,27 @@ def reference_perturbation(spark: SparkSession, root: str) -> DataFrame:
 
 def _dense_cells(spark: SparkSession, root: str) -> DataFrame:
     cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
-    return densify(cells).drop("present")
+    return densify(cells)
 
 
 def extend_linear_radial(spark: SparkSession, root: str) -> DataFrame:
     """Values at the surface and the CMB of every model, linear in r from its two outermost layers."""
     cube = snapshots.stage(spark, _dense_cells(spark, root), output_path(spark, "staging/dense_cells", root))
     added = canon.linear_boundary_layers(cube, earth_models(spark, root), list(VARIABLES), rule="ends")
-    return added.select("model_id", "depth_km", "lat", "lon", *VARIABLES)
+    return _at_present_columns(added, cube).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
 
 
 def extend_cubic_radial(spark: SparkSession, root: str) -> DataFrame:
     """Values at the surface of every model from a not-a-knot cubic spline through all its layers."""
     cube = snapshots.stage(spark, _dense_cells(spark, root), output_path(spark, "staging/dense_cells", root))
     added = canon.cubic_surface_layer(cube, earth_models(spark, root), list(VARIABLES))
-    return added.select("model_id", "depth_km", "lat", "lon", *VARIABLES)
+    return _at_present_columns(added, cube).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
+
+
+def _at_present_columns(added: DataFrame, dense: DataFrame) -> DataFrame:
+    """Rows of ``added`` at the (lat, lon) columns where the model has at least one delivered cell."""
+    present = dense.where("present").select("model_id", "lat", "lon").distinct()
+    return added.join(present, ["model_id", "lat", "lon"], "left_semi")
 
 
 def _long(df: DataFrame, keys, filled: DataFrame) -> DataFrame:
