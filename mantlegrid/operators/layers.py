@@ -37,8 +37,10 @@ def weighted_layer_means(cells: DataFrame, variables=VARIABLES) -> DataFrame:
     """Area-weighted layer means: weight cos(lat), each meridian counted once.
 
     ``cells`` should already have the repeated seam meridian removed.
+    Cells at the poles weigh exactly 0 (the cosine there is only close to
+    0 in floating point); a layer whose weights are all 0 has a NULL mean.
     """
-    w = F.cos(F.radians("lat"))
+    w = F.when(F.abs("lat") == 90, F.lit(0.0)).otherwise(F.cos(F.radians("lat")))
     aggs = []
     for v in variables:
         has = F.col(v).isNotNull()
