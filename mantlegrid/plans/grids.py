@@ -219,15 +219,15 @@ def write_canonical_grid(spark: SparkSession, root: str) -> DataFrame:
     """Persist the cleaned cells of every model with their indices, partitioned by model and layer.
 
     Content is the merged cells unchanged (no seam removal, no densifying).
-    Range partitioning on (model, layer, latitude) keeps each output file
-    within one layer while splitting a large layer over several tasks, so
-    no task holds a whole model or a whole layer of the largest model.
+    The rebalance hint hash-partitions by (model, layer) and lets adaptive
+    execution split a layer too large for one task, so no task holds a
+    whole layer of the largest model.
     """
     cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
     indexed = attach_indices(cells)
     out = indexed.select(*canon.GRID_KEYS, *VARIABLES)
     path = output_path(spark, "canonical_cells", root)
-    clustered = out.repartitionByRange("model_id", "r_idx", "lat_idx").sortWithinPartitions(
+    clustered = out.hint("rebalance", "model_id", "r_idx").sortWithinPartitions(
         "model_id", "r_idx", "lat_idx", "lon_idx"
     )
     clustered.write.mode("overwrite").partitionBy("model_id", "r_idx").parquet(path)
