@@ -9,7 +9,7 @@ from mantlegrid import EARTH_RADIUS_M, VARIABLES
 from mantlegrid.functions.values import pct_difference, radius_from_depth, velocity_factor, voigt_shear, wrap_lon
 from mantlegrid.operators import canonical as canon
 from mantlegrid.operators.cells import current_cells, filled_variables
-from mantlegrid.operators.grid import attach_indices, densify, to_bipolar_grid
+from mantlegrid.operators.grid import attach_indices, densify, drop_repeated_meridian, to_bipolar_grid
 from mantlegrid.operators.sampling import (
     horizontal_corners,
     model_axes,
@@ -125,11 +125,16 @@ def depth_slice_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampling_grid(spark: SparkSession, root: str, model_ids=None) -> tuple[DataFrame, DataFrame]:
-    """(indexed dense grid, axes) of models for point sampling; seam dropped, lon in [-180, 180)."""
+    """(indexed dense grid, axes) of models for point sampling.
+
+    The repeated +180 meridian is dropped; other longitudes stay as
+    delivered, so a target never wraps around the seam and beyond the
+    axis ends values are extrapolated from the end pair.
+    """
     cells = _merged(spark, root)
     if model_ids is not None:
         cells = cells.where(F.col("model_id").isin(*model_ids))
-    bip = to_bipolar_grid(cells.select("model_id", "depth_km", "lat", "lon", *VARIABLES))
+    bip = drop_repeated_meridian(cells.select("model_id", "depth_km", "lat", "lon", *VARIABLES))
     name = "all" if model_ids is None else "_".join(str(m) for m in model_ids)
     cube = snapshots.stage(spark, densify(bip).drop("present"), output_path(spark, f"staging/sampling_{name}", root))
     return attach_indices(cube), model_axes(cube)
