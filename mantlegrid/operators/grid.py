@@ -64,18 +64,37 @@ def axis_table(cells: DataFrame, dim: str, idx_name: str, descending: bool = Fal
     return distinct.withColumn(idx_name, (F.row_number().over(w) - 1).cast("int"))
 
 
+def axis_index_tables(src: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(depth, lat, lon) lookup tables (model_id, value, 0-based index) from one pass over ``src``.
+
+    One aggregation collects each model's distinct depths, latitudes and
+    longitudes (bounded by the axis lengths); the three tables are
+    exploded from it, so the cells are scanned once for all three. r_idx
+    ranks radius ascending, i.e. depth descending.
+    """
+    axes = axis_arrays(src)
+    depth = axes.select(
+        "model_id", F.posexplode("depth_km_axis").alias("_p", "depth_km"), F.size("depth_km_axis").alias("_n")
+    ).select("model_id", "depth_km", (F.col("_n") - 1 - F.col("_p")).cast("int").alias("r_idx"))
+    lat = axes.select("model_id", F.posexplode("lat_axis").alias("lat_idx", "lat")).select(
+        "model_id", "lat", F.col("lat_idx").cast("int").alias("lat_idx")
+    )
+    lon = axes.select("model_id", F.posexplode("lon_axis").alias("lon_idx", "lon")).select(
+        "model_id", "lon", F.col("lon_idx").cast("int").alias("lon_idx")
+    )
+    return depth, lat, lon
+
+
 def attach_indices(cells: DataFrame, axes_from: DataFrame | None = None) -> DataFrame:
     """Add r, r_idx (rank of r ascending), lat_idx and lon_idx per model.
 
     Ranks come from the distinct values of ``axes_from`` (default: the
     cells themselves) and are joined back on the exact coordinate value,
-    which is the same double on both sides.
+    which is the same double on both sides. The lookup tables are axis
+    sized, so the joins are broadcast once their size is known.
     """
-    src = cells if axes_from is None else axes_from
-    out = cells
-    out = out.join(axis_table(src, "depth_km", "r_idx", descending=True), ["model_id", "depth_km"])
-    out = out.join(axis_table(src, "lat", "lat_idx"), ["model_id", "lat"])
-    out = out.join(axis_table(src, "lon", "lon_idx"), ["model_id", "lon"])
+    depth, lat, lon = axis_index_tables(cells if axes_from is None else axes_from)
+    out = cells.join(depth, ["model_id", "depth_km"]).join(lat, ["model_id", "lat"]).join(lon, ["model_id", "lon"])
     return out.withColumn("r", radius_from_depth("depth_km"))
 
 
