@@ -104,22 +104,38 @@ def _long(df: DataFrame, keys, filled: DataFrame) -> DataFrame:
 
 
 def depth_slice_map(spark: SparkSession, root: str) -> DataFrame:
-    """Maps of every model at the standard depths, linear in r between the enclosing layers."""
+    """Maps of every model at the standard depths, linear in r between the enclosing layers.
+
+    The radial weights (two layers per target depth, one when the depth is
+    a layer) are built on the per-model axes and joined to the merged cells
+    on their exact radius, so only the layers that feed a map are read and
+    no densified copy of the models is written. The full map frame
+    (every latitude x longitude of the model) is generated per (model,
+    depth, latitude) row after a repartition, so no single task expands a
+    large model's whole map, and cells no layer provides come out NULL.
+    """
     cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
     filled = filled_variables(cells)
-    cube = snapshots.stage(spark, densify(cells).drop("present"), output_path(spark, "staging/dense_cells", root))
-    grid = attach_indices(cube)
-    axes = model_axes(cube).where(F.size("r_axis") >= 2)
+    axes = model_axes(cells).where(F.size("r_axis") >= 2)
     depths = F.array(*[F.lit(d) for d in STANDARD_DEPTHS_KM])
     targets = axes.select("model_id", "r_axis", F.explode(depths).alias("target_depth_km"))
     targets = targets.withColumn("r", radius_from_depth("target_depth_km"))
     corners = radial_corners(targets, exact_at_knots=True)
-    weights = corners.select("model_id", "target_depth_km", "r_idx", "w_r")
-    need = corners.groupBy("model_id", "target_depth_km").agg(F.count(F.lit(1)).alias("_need"))
+    weights = corners.select(
+        "model_id", "target_depth_km", F.element_at("r_axis", F.col("r_idx") + 1).alias("r"), "w_r"
+    )
+    need = weights.groupBy("model_id", "target_depth_km").agg(F.count(F.lit(1)).alias("_need"))
     weights = weights.join(need, ["model_id", "target_depth_km"])
-    joined = grid.select("model_id", "r_idx", "lat", "lon", *VARIABLES).join(weights, ["model_id", "r_idx"])
+    layer_cells = cells.withColumn("r", radius_from_depth("depth_km")).drop("depth_km")
+    joined = layer_cells.join(weights, ["model_id", "r"])
     aggs = [F.when(F.count(v) == F.first("_need"), F.sum(F.col("w_r") * F.col(v))).alias(v) for v in VARIABLES]
-    maps = joined.groupBy("model_id", "target_depth_km", "lat", "lon").agg(*aggs)
+    values = joined.groupBy("model_id", "target_depth_km", "lat", "lon").agg(*aggs)
+    rows = axes.select("model_id", F.explode(depths).alias("target_depth_km"), "lat_axis", "lon_axis")
+    rows = rows.select("model_id", "target_depth_km", F.explode("lat_axis").alias("lat"), "lon_axis")
+    frame = rows.repartition("model_id", "target_depth_km", "lat").select(
+        "model_id", "target_depth_km", "lat", F.explode("lon_axis").alias("lon")
+    )
+    maps = frame.join(values, ["model_id", "target_depth_km", "lat", "lon"], "left")
     maps = maps.withColumnRenamed("target_depth_km", "depth_km")
     return _long(maps, ["model_id", "depth_km", "lat", "lon"], filled)
 
