@@ -10,6 +10,7 @@ from mantlegrid.functions.values import pct_difference, radius_from_depth, veloc
 from mantlegrid.operators import canonical as canon
 from mantlegrid.operators.cells import current_cells, filled_variables
 from mantlegrid.operators.grid import attach_indices, densify, drop_repeated_meridian, to_bipolar_grid
+from mantlegrid.operators.interp import cubic_layer_weights, nearest_layer_pairs
 from mantlegrid.operators.sampling import (
     horizontal_corners,
     model_axes,
@@ -72,29 +73,39 @@ def reference_perturbation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _dense_cells(spark: SparkSession, root: str) -> DataFrame:
-    cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
-    return densify(cells)
+def _boundary_rows(cells: DataFrame, weights: DataFrame, **need) -> DataFrame:
+    """New layers from weighted source layers, one row per target and delivered (lat, lon) column.
+
+    The weights join the merged cells on the exact source depth, so only
+    the layers that feed a boundary are read; a column missing a source
+    cell (or with a NULL there) gets NULL, and a column with none of them
+    still gets its row from the frame of targets x delivered columns.
+    """
+    values = canon.apply_layer_weights(cells, weights, list(VARIABLES), **need)
+    targets = weights.select("model_id", F.col("target_depth_km").alias("depth_km")).distinct()
+    columns = cells.select("model_id", "lat", "lon").distinct()
+    frame = columns.join(targets, "model_id")
+    out = frame.join(values, ["model_id", "depth_km", "lat", "lon"], "left")
+    return out.select("model_id", "depth_km", "lat", "lon", *VARIABLES)
 
 
 def extend_linear_radial(spark: SparkSession, root: str) -> DataFrame:
     """Values at the surface and the CMB of every model, linear in r from its two outermost layers."""
-    cube = snapshots.stage(spark, _dense_cells(spark, root), output_path(spark, "staging/dense_cells", root))
-    added = canon.linear_boundary_layers(cube, earth_models(spark, root), list(VARIABLES), rule="ends")
-    return _at_present_columns(added, cube).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
+    cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
+    axis = canon.layer_axis(cells)
+    targets = canon.boundary_targets(axis, earth_models(spark, root))
+    weights = nearest_layer_pairs(axis, targets, rule="ends")
+    return _boundary_rows(cells, weights, needed=2)
 
 
 def extend_cubic_radial(spark: SparkSession, root: str) -> DataFrame:
     """Values at the surface of every model from a not-a-knot cubic spline through all its layers."""
-    cube = snapshots.stage(spark, _dense_cells(spark, root), output_path(spark, "staging/dense_cells", root))
-    added = canon.cubic_surface_layer(cube, earth_models(spark, root), list(VARIABLES))
-    return _at_present_columns(added, cube).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
-
-
-def _at_present_columns(added: DataFrame, dense: DataFrame) -> DataFrame:
-    """Rows of ``added`` at the (lat, lon) columns where the model has at least one delivered cell."""
-    present = dense.where("present").select("model_id", "lat", "lon").distinct()
-    return added.join(present, ["model_id", "lat", "lon"], "left_semi")
+    cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
+    axis = canon.layer_axis(cells)
+    targets = canon.boundary_targets(axis, earth_models(spark, root), surface=True, cmb=False)
+    layered = axis.groupBy("model_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    weights = cubic_layer_weights(axis, targets.join(layered.select("model_id"), "model_id", "left_semi"))
+    return _boundary_rows(cells, weights, n_col="n_layers")
 
 
 def _long(df: DataFrame, keys, filled: DataFrame) -> DataFrame:
