@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -73,7 +74,9 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for the tables jobs write.
 
     Taken from ``mantlegrid.output.dir``, else the cluster's
-    ``spark.checkpoint.dir``, else the session's warehouse folder.
+    ``spark.checkpoint.dir``. A session that runs in this process alone may
+    leave both unset and then uses its warehouse folder; on a cluster that
+    folder may be local to one machine, so a setting is required.
     """
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -82,7 +85,9 @@ def output_root(spark: SparkSession) -> str:
     context_dir = _context_checkpoint_dir(spark)
     if context_dir:
         return context_dir.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
 
 
 def output_path(spark: SparkSession, table: str, source: str) -> str:
