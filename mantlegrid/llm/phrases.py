@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +151,15 @@ class Phrases:
         return np.repeat(np.arange(len(count)), count), place[index.locate(rows)]
 
 
+def phrase_slices(benchmark: DataFrame, window: int) -> Iterator[Broadcast]:
+    """The benchmark's phrases in broadcasts that each stem from about SLICE_BYTES of text at most."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("name"), F.col("text").cast("string").alias("text"))
+    slices = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES) or 1
+    for i in range(slices):
+        rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(slices)) == i).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Phrases([(r.name, r.text) for r in rows], window))
+
+
 def _joined(values: list[list], kind: pa.DataType) -> pa.Array:
     return pa.array(values, pa.list_(kind))
 
@@ -164,9 +174,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     punctuation ignored. NULL and empty texts have no words; items without an
     id mark words but aren't listed.
     """
-    spark = docs.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = -(-size // SLICE_BYTES) or 1
     found = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
@@ -175,7 +182,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         F.array().cast("array<string>").alias("items"),
     )
 
-    def search(phrases):  # a broadcast of Phrases
+    def search(phrases: Broadcast):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = phrases.value
             owners = [[] for _ in range(len(known.lengths))]
@@ -203,14 +210,31 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
         return run
 
-    for i in range(slices):
-        part = benchmark.select(F.col("item_id").cast("string").alias("name"), F.col("text").cast("string").alias("text"))
-        rows = part.where(F.pmod(F.xxhash64("name", "text"), F.lit(slices)) == i).collect()
-        phrases = spark.sparkContext.broadcast(Phrases([(r.name, r.text) for r in rows], window))
+    for phrases in phrase_slices(benchmark, window):
         found = found.mapInArrow(search(phrases), found.schema)
     return found.drop("text")
 
 
+def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents without any passage of the benchmark, with all their columns."""
+    at = docs.columns.index("text")
+
+    def without(phrases: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                for words in hashed_words(batch.column(at), ALPHANUMERIC):
+                    _, start = phrases.value.occurrences(words)
+                    clean[words.first + np.searchsorted(words.offsets, start, "right") - 1] = False
+                yield batch.filter(pa.array(clean))
+
+        return run
+
+    for phrases in phrase_slices(benchmark, window):
+        docs = docs.mapInArrow(without(phrases), docs.schema)
+    return docs
+
+
 def merged(spans: list) -> list[list[int]]:
     """Union of [first, last + 1) ranges as disjoint ranges in order."""
     out: list[list[int]] = []

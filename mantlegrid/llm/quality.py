@@ -151,23 +151,26 @@ def held_out_rows(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int = 2, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Probability of label 1 of ``labels.quality`` for every document, from its text alone.
-
-    Returns doc_id, held_out, score and predicted (1 from 0.7). Labels of
-    held-out ids are never learned from. NULL texts count as empty; without
-    any usable label every score is 0.5.
-    """
+def trained_model(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int = 2, sample_rows: int = SAMPLE_ROWS) -> Additive:
+    """The model fitted on a bounded sample of labelled documents; held-out ids are never learned from."""
     sample = labelled_sample(docs, labels, "quality", held_out_rows("of", folds, fold), sample_rows)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.FixedSizeListArray.from_arrays(pa.array(features(batch.column(1)).ravel()), len(_KINDS) + 7)
-            yield pa.RecordBatch.from_arrays([values.cast(pa.list_(pa.float64())), batch.column(2)], names=["features", "label"])
+            rows = pa.array(list(features(batch.column(1))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([rows, batch.column(2)], names=["features", "label"])
 
     known = sample.mapInArrow(describe, "features array<double>, label int").toPandas()
-    values = np.array(known["features"].tolist()).reshape(-1, len(_KINDS) + 7)
-    model = fit(values, known["label"].to_numpy())
+    return fit(np.array(known["features"].tolist()).reshape(-1, len(_KINDS) + 7), known["label"].to_numpy())
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int = 2, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Probability of label 1 of ``labels.quality`` for every document, from its text alone.
+
+    Returns doc_id, held_out, score and predicted (1 from 0.7). NULL texts
+    count as empty; without any usable label every score is 0.5.
+    """
+    model = trained_model(docs, labels, folds, fold, sample_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,3 +180,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, fold: int
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out_rows("doc_id", folds, fold).alias("held_out"), F.col("text").cast("string").alias("text"))
     scored = slim.mapInArrow(score, "doc_id long, held_out boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score 0.7 or more, with all their columns; all of them if nothing is labelled."""
+    model, at = trained_model(docs, labels), docs.columns.index("text")
+    if not model.single.any():
+        return docs
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(features(batch.column(at))) >= KEEP_SCORE))
+
+    return docs.mapInArrow(keep, docs.schema)

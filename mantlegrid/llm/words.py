@@ -110,10 +110,10 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         at = min(to, n)
 
 
-def hashed_words(column: pa.Array, classes: np.ndarray = SPACED) -> Iterator[Words]:
+def hashed_words(column: pa.Array, classes: np.ndarray = SPACED, size: int = BLOCK_BYTES) -> Iterator[Words]:
     """The column's words, a block of texts at a time."""
     data, offsets = text_bytes(column)
-    for at, to in blocks(offsets):
+    for at, to in blocks(offsets, size):
         bounds = offsets[at : to + 1] - offsets[at]
         part = data[offsets[at] : offsets[to]]
         n = len(part)
@@ -161,3 +161,13 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(rolled), bool)
     new[1:] = (rolled[1:] != rolled[:-1]) | (owner[1:] != owner[:-1])
     return rolled[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
+
+
+def word_texts(words: Words, chosen: np.ndarray, classes: np.ndarray = SPACED) -> pa.Array:
+    """The chosen words as strings, A-Z lowered."""
+    size = words.ends[chosen] - words.starts[chosen]
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    at = np.arange(offsets[-1]) - np.repeat(offsets[:-1], size) + np.repeat(words.starts[chosen], size)
+    letters = classes[words.data[at]]
+    letters[letters == 255] = 0
+    return pa.StringArray.from_buffers(len(chosen), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
