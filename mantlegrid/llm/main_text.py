@@ -25,9 +25,9 @@ from mantlegrid.llm.boosting import Boosted, boosted
 SAMPLE_PAGES = 200
 """Pages whose paragraphs the training layouts are filled with: those with the smallest hashed ids."""
 
-LAYOUTS = 400
+LAYOUTS = 700
 PAGE_ROWS = 256
-CUT = 0.5
+CUT = 0.2
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
