@@ -60,7 +60,8 @@ def unit_vector(lon_deg: Column, lat_deg: Column) -> tuple[Column, Column, Colum
 
 
 def clamp(c: Column, lo: float, hi: float) -> Column:
-    return F.least(F.lit(hi), F.greatest(F.lit(lo), c))
+    """``c`` limited to [lo, hi]; NULL and NaN stay as they are."""
+    return F.when(c < lo, F.lit(lo)).when((c > hi) & ~F.isnan(c), F.lit(hi)).otherwise(c)
 
 
 def arc_angle_deg(lon0: Column, lat0: Column, lon1: Column, lat1: Column) -> Column:

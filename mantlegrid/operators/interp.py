@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-BSEARCH_STEPS = 24
-"""Binary-search iterations; enough for axes of up to 16 million values."""
-
-
 def count_at_most(axis: Column, x: Column) -> Column:
-    """Number of values of the ascending array ``axis`` that are <= x (binary search)."""
+    """Number of values of the ascending array ``axis`` that are <= x (binary search).
+
+    The search takes one step per binary digit of the axis size, so it ends
+    for an axis of any length.
+    """
     n = F.size(axis)
     init = F.struct(F.lit(0).alias("lo"), n.alias("hi"))
 
@@ -36,7 +36,7 @@ def count_at_most(axis: Column, x: Column) -> Column:
         ).otherwise(F.struct(s["lo"].alias("lo"), mid.alias("hi")))
         return F.when(s["lo"] < s["hi"], moved).otherwise(s)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(BSEARCH_STEPS)), init, step)["lo"]
+    return F.aggregate(F.sequence(F.lit(1), F.length(F.bin(n))), init, step)["lo"]
 
 
 def with_bracket(df: DataFrame, name: str, axis: Column, x: Column) -> DataFrame:

@@ -19,7 +19,7 @@ WITH s AS (
   FROM j
 )
 SELECT pair_id, valid,
-  CASE WHEN valid THEN
+  CASE WHEN valid AND pa IS NOT NULL AND pb IS NOT NULL AND aa IS NOT NULL AND ab IS NOT NULL THEN
     2 * CASE WHEN sphere_radius IS NULL OR sphere_radius = 0 THEN ra ELSE sphere_radius END
       * asin(sqrt(greatest(0.0, least(1.0, (1 - cos(pb - pa)) / 2 + sin(pa) * sin(pb) * ((1 - cos(ab - aa)) / 2)))))
   END AS distance

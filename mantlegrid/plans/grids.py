@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mantlegrid import EARTH_RADIUS_M, VARIABLES
+from mantlegrid import VARIABLES
 from mantlegrid.functions.values import pct_difference, radius_from_depth, velocity_factor, voigt_shear, wrap_lon
 from mantlegrid.operators import canonical as canon
 from mantlegrid.operators.cells import current_cells, filled_variables
@@ -21,7 +21,7 @@ from mantlegrid.operators.sampling import (
 from mantlegrid.plans.ingest import reference_at_depths
 from mantlegrid.session import output_path
 from mantlegrid.sources import snapshots
-from mantlegrid.sources.tables import earth_models, grid_cells, points
+from mantlegrid.sources.tables import earth_models, grid_cells, points, table_path
 
 STANDARD_DEPTHS_KM = (100.0, 400.0, 700.0, 1000.0, 1500.0, 2000.0, 2500.0, 2800.0)
 """Depths (km) of the standard maps and of the common regridding target."""
@@ -262,11 +262,22 @@ def write_canonical_grid(spark: SparkSession, root: str) -> DataFrame:
     clustered = out.hint("rebalance", "model_id", "r_idx").sortWithinPartitions(
         "model_id", "r_idx", "lat_idx", "lon_idx"
     )
-    clustered.write.mode("overwrite").partitionBy("model_id", "r_idx").parquet(path)
+    source = snapshots.fingerprint(spark, table_path(root, "grid_cells"))
+    writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("model_id", "r_idx").parquet(path)
     snapshots.mark_committed(spark, path)
+    snapshots.write_table(spark.createDataFrame([(source,)], "source string"), f"{path}_source")
     return snapshots.read_back(spark, out, path)
 
 
+def _built_from(spark: SparkSession, path: str, root: str) -> bool:
+    """Whether the stored grid was built from the deliveries as they are now."""
+    if not snapshots.is_committed(spark, f"{path}_source"):
+        return False
+    stored = spark.read.schema("source string").parquet(f"{path}_source").first()
+    return stored["source"] == snapshots.fingerprint(spark, table_path(root, "grid_cells"))
+
+
 def load_canonical_grid(
     spark: SparkSession,
     root: str,
@@ -277,15 +288,14 @@ def load_canonical_grid(
     """One model's stored cells within a depth range, with the requested variables.
 
     The model filter prunes partitions and the depth filter is pushed to
-    the Parquet reader. The table is written first if it is not there yet.
+    the Parquet reader. The table is written first if it is not there yet, and again
+    if the deliveries have changed since.
     """
     path = output_path(spark, "canonical_cells", root)
-    if not snapshots.is_committed(spark, path):
+    if not snapshots.is_committed(spark, path) or not _built_from(spark, path, root):
         write_canonical_grid(spark, root)
     stored = spark.read.parquet(path)
     lo, hi = depth_range
     rows = stored.where((F.col("model_id") == model_id) & F.col("depth_km").between(lo, hi))
     return rows.select(F.col("model_id").cast("long").alias("model_id"), *canon.GRID_KEYS[1:], *variables)
 
-
-SURFACE_R = EARTH_RADIUS_M

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 COMMIT_MARKER = "_COMMITTED"
@@ -62,7 +63,7 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
 def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> str:
     """Write (or rewrite after a crash) one version of the table."""
     target = f"{path}/v={version}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -89,8 +90,12 @@ def write_next(spark: SparkSession, df: DataFrame, path: str, partition_by: list
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a plain Parquet table and return it read back (cuts the lineage)."""
-    writer = df.write.mode("overwrite")
+    """Replace a whole Parquet table and return it read back (cuts the lineage).
+
+    Partitions that ``df`` no longer has go with the old table, whatever
+    overwrite mode the session prefers.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -98,6 +103,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return read_back(df.sparkSession, df, path)
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Hash of the names, sizes and times of a table's files; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    return str(tuple(files.agg(F.count("h"), F.sum("h")).first()))
+
+
 def read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Read a written table with the writer's schema and column order.
 
