@@ -6,7 +6,7 @@ Missing values come as NaN or the fill value -99999.0. The merge keeps, per
 cell, the delivery with the latest ``loaded_at`` (then the larger
 ``batch_id``), drops rows whose coordinates cannot be valid, and turns the
 missing-value markers into NULL. It is one partial-aggregating group-by on
-the cell key, so it needs no sort and no window over a skewed model.
+the cell key, so the cells of a large model spread over all tasks.
 """
 
 from __future__ import annotations
@@ -58,20 +58,14 @@ def merge_revisions(cells: DataFrame, with_stats: bool = True, extra_keys=()) ->
     return merged.select(*cols)
 
 
-def upsert_cells(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Cell table after upserting ``incoming`` merged rows into ``current``.
+def latest_deliveries(cells: DataFrame) -> DataFrame:
+    """One row per cell of already merged rows: that with the latest (loaded_at, batch_id).
 
-    Per cell the row with the later (loaded_at, batch_id) wins; rows of the
-    two inputs that are equal leave the cell unchanged, so the upsert is
-    idempotent.
+    Equal rows of a cell count once, so merging a table with itself changes nothing.
     """
-    key = list(CELL_KEY)
-    rest = [c for c in incoming.columns if c not in key and c not in ("loaded_at", "batch_id")]
-    both = current.select(*incoming.columns).unionByName(incoming)
-    best = both.groupBy(*key).agg(F.max(F.struct("loaded_at", "batch_id", *rest)).alias("_w"))
-    return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in ("batch_id", "loaded_at", *rest)]).select(
-        *incoming.columns
-    )
+    rest = [c for c in cells.columns if c not in (*CELL_KEY, "loaded_at", "batch_id")]
+    best = cells.groupBy(*CELL_KEY).agg(F.max(F.struct("loaded_at", "batch_id", *rest)).alias("_w"))
+    return best.select(*[F.col(c) if c in CELL_KEY else F.col(f"_w.{c}").alias(c) for c in cells.columns])
 
 
 def current_cells(cells: DataFrame) -> DataFrame:

@@ -59,20 +59,6 @@ def with_bracket(df: DataFrame, name: str, axis: Column, x: Column) -> DataFrame
     return df.drop(f"{name}_cnt", f"{name}_j")
 
 
-def linear_corners(prefix: str, br: Column) -> Column:
-    """Array of the two (index, weight) corners of a bracket."""
-    return F.array(
-        F.struct(br["j"].alias(f"{prefix}_idx"), (F.lit(1.0) - br["t"]).alias(f"{prefix}_w")),
-        F.struct((br["j"] + 1).alias(f"{prefix}_idx"), br["t"].alias(f"{prefix}_w")),
-    )
-
-
-def weighted_value(value: Column, weight: Column, needed: int | Column) -> Column:
-    """Aggregate: sum(w * v), NULL unless all ``needed`` source values are non-null."""
-    needed = F.lit(needed) if isinstance(needed, int) else needed
-    return F.when(F.count(value) == needed, F.sum(weight * value))
-
-
 def nearest_layer_pairs(axis: DataFrame, targets: DataFrame, rule: str = "nearest") -> DataFrame:
     """Two source layers per target radius and their linear weights.
 

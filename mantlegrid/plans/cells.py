@@ -29,8 +29,6 @@ from mantlegrid.session import output_path
 from mantlegrid.sources import snapshots
 from mantlegrid.sources.tables import earth_models, grid_cells
 
-CELL_COLUMNS = ["model_id", "depth_km", "lat", "lon", "batch_id", "loaded_at", *VARIABLES]
-
 
 def merged_cells(spark: SparkSession, root: str) -> DataFrame:
     """Current cells of every model (latest delivery per cell, cleaned)."""
@@ -45,22 +43,28 @@ def catalog(spark: SparkSession, root: str) -> DataFrame:
 def merge_cell_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Upsert all deliveries into the persistent cell table.
 
-    The batch merge of the input is combined with the table's last committed
-    version: per cell the later delivery wins, so re-running on the same
-    input leaves the table as it was. The new version is committed
-    atomically and returned.
+    Per cell the later delivery wins, so re-running on the same input leaves
+    the table as it was. Only cells that differ from the stored ones are
+    written, as one atomic change; the whole table is returned.
     """
     fresh = cellops.merge_revisions(grid_cells(spark, root))
-    path = output_path(spark, "cells_current", root)
-    previous = snapshots.read_latest(spark, path)
-    if previous is not None:
-        fresh = cellops.upsert_cells(previous, fresh)
-    return snapshots.write_next(spark, fresh, path, partition_by=["model_id"])
+    path = output_path(spark, "cell_changes", root)
+    committed = snapshots.committed_versions(spark, path)
+    changed = fresh
+    if committed:
+        changed = fresh.subtract(snapshots.read_changes(spark, path, fresh.schema, cellops.latest_deliveries))
+    number = committed[-1] + 1 if committed else 0
+    snapshots.write_change(changed, path, number, cellops.latest_deliveries, cluster_by="model_id")
+    return snapshots.read_changes(spark, path, fresh.schema, cellops.latest_deliveries)
 
 
 def quarantine_invalid_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Write and return the delivered rows that fail a validity rule, with the reason."""
-    rejected, _passed = cellops.quarantine_split(grid_cells(spark, root), earth_models(spark, root))
+    """Write and return the delivered rows that fail a validity rule, with the reason.
+
+    The rows that pass go on unchanged, as table ``cells_passed``.
+    """
+    rejected, passed = cellops.quarantine_split(grid_cells(spark, root), earth_models(spark, root))
+    snapshots.write_table(passed, output_path(spark, "cells_passed", root))
     return snapshots.write_table(rejected, output_path(spark, "cells_quarantine", root))
 
 

@@ -1,18 +1,25 @@
-"""Versioned Parquet tables for jobs that upsert or resume.
+"""Parquet tables for jobs that upsert or resume.
 
-A table folder holds numbered versions ``v=<n>``; a version counts once
-its ``_COMMITTED`` marker exists, which is created only after the write
-has finished. A job that stops mid-write leaves an uncommitted version
+A table that is upserted is a folder of numbered changes ``v=<n>``; a change
+counts once its ``_COMMITTED`` marker exists, which is created only after the
+write has finished. A job that stops mid-write leaves an uncommitted change
 that readers ignore and the next run overwrites.
+
+Changes 0, 2, 4, ... hold just the rows of one run. The others also take in
+changes before them: 1 takes in 0, 3 takes in 0 to 2, 5 takes in 4, and 7
+takes in 0 to 6. So a run rewrites the whole table only when the number of
+runs has doubled, and the table is read from at most log2(runs) + 1 folders.
 Paths go through Hadoop's FileSystem API and work on any cluster store.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 COMMIT_MARKER = "_COMMITTED"
@@ -48,27 +55,35 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    versions = committed_versions(spark, path)
-    return versions[-1] if versions else None
+def changes_between(first: int, last: int) -> list[int]:
+    """The fewest changes that hold all rows of changes ``first`` to ``last``, newest first."""
+    found = []
+    while last >= first:
+        found.append(last)
+        last -= (last + 1) & -(last + 1)
+    return found
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    version = latest_version(spark, path)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{path}/v={version}")
+def write_change(df: DataFrame, path: str, number: int, merge: Callable[[DataFrame], DataFrame], cluster_by: str) -> None:
+    """Write (or rewrite after a crash) the rows of one run as change ``number``.
 
+    ``merge`` reduces the rows of several changes to the current ones.
+    """
+    first = number + 1 - ((number + 1) & -(number + 1))
+    earlier = [f"{path}/v={n}" for n in changes_between(first, number - 1)]
+    if earlier:
+        df = merge(df.sparkSession.read.schema(df.schema).parquet(*earlier).unionByName(df))
+    write_table(df.hint("rebalance", cluster_by).sortWithinPartitions(cluster_by), f"{path}/v={number}")
 
-def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write (or rewrite after a crash) one version of the table."""
-    target = f"{path}/v={version}"
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    mark_committed(df.sparkSession, target)
-    return target
+
+def read_changes(spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current rows of an upserted table; none if nothing has been committed."""
+    committed = committed_versions(spark, path)
+    parts = changes_between(0, committed[-1]) if committed else []
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*(f"{path}/v={n}" for n in parts))
+    return merge(rows) if len(parts) > 1 else rows
 
 
 def mark_committed(spark: SparkSession, folder: str) -> None:
@@ -81,14 +96,6 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
-def write_next(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Commit ``df`` as the next version and return it read back from storage."""
-    current = latest_version(spark, path)
-    version = 0 if current is None else current + 1
-    target = write_version(df, path, version, partition_by)
-    return read_back(spark, df, target)
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace a whole Parquet table and return it read back (cuts the lineage).
 
