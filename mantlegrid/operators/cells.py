@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mantlegrid import FILL_VALUE, VARIABLES
 from mantlegrid.functions.values import clean_missing
@@ -73,6 +74,27 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return merge_revisions(cells, with_stats=False)
 
 
+def cell_versions(cells: DataFrame) -> DataFrame:
+    """Every state a cell has had: its values with the times from and to which they held.
+
+    A delivery that repeats the values before it makes no new version. Of
+    deliveries with the same time the one that ``merge_revisions`` keeps
+    counts; deliveries without a time belong to no version.
+    """
+    timed = cells.where(F.col("loaded_at").isNotNull()).withColumn("valid_from", F.col("loaded_at"))
+    states = merge_revisions(timed, with_stats=False, extra_keys=("valid_from",))
+    in_time = Window.partitionBy(*CELL_KEY).orderBy("valid_from")
+    values = F.struct(*VARIABLES)
+    changed = states.withColumn("_before", F.lag(values).over(in_time)).where(~values.eqNullSafe(F.col("_before")))
+    return changed.select(
+        *CELL_KEY,
+        F.row_number().over(in_time).alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        *VARIABLES,
+    )
+
+
 def filled_variables(cells: DataFrame, variables=VARIABLES) -> DataFrame:
     """Per model, one row per variable that has at least one non-null value."""
     flags = cells.groupBy("model_id").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mantlegrid import VARIABLES
 from mantlegrid.functions.values import pct_difference
@@ -139,3 +140,45 @@ def layer_mean_perturbations(cells: DataFrame, variables) -> DataFrame:
         "layer_mean",
         pct_difference("value", "layer_mean").alias("pct"),
     )
+
+
+def vertical_gradients(cells: DataFrame, variables=VARIABLES) -> DataFrame:
+    """Change of each variable per km of radius between every layer and the next deeper one.
+
+    Each place is compared with the cell below it; where that is not in the
+    next layer, as cells can be missing, the place does not count. The
+    lists per layer hold one entry per depth found below it, so they are no
+    longer than the depth axis.
+    """
+    down = Window.partitionBy("model_id", "lat", "lon").orderBy("depth_km")
+    below = cells.withColumn("below", F.lead(F.struct("depth_km", *variables)).over(down))
+    aggs = []
+    for v in variables:
+        gradient = (F.col(v) - F.col(f"below.{v}")) / (F.col("below.depth_km") - F.col("depth_km"))
+        aggs += [
+            F.count(v).alias(f"{v}__filled"),
+            F.count(gradient).alias(f"{v}__n"),
+            F.avg(gradient).alias(f"{v}__mean_gradient"),
+            F.max(F.abs(gradient)).alias(f"{v}__max_abs_gradient"),
+        ]
+    pairs = below.groupBy("model_id", "depth_km", F.col("below.depth_km").alias("next_km")).agg(*aggs)
+    fields = [c for c in pairs.columns if "__" in c and not c.endswith("__filled")]
+    layers = pairs.groupBy("model_id", F.col("depth_km").alias("depth_top_km")).agg(
+        F.collect_list(F.struct("next_km", *fields)).alias("found"),
+        *[F.sum(f"{v}__filled").alias(f"{v}__layer") for v in variables],
+    )
+    model = Window.partitionBy("model_id")
+    layers = layers.select(
+        "model_id",
+        "depth_top_km",
+        F.lead("depth_top_km").over(model.orderBy("depth_top_km")).alias("depth_bottom_km"),
+        "found",
+        *[F.sum(f"{v}__layer").over(model).alias(f"{v}__filled") for v in variables],
+    ).where(F.col("depth_bottom_km").isNotNull())
+    pair = F.get(F.filter("found", lambda x: x["next_km"] == F.col("depth_bottom_km")), F.lit(0))
+    layers = layers.withColumn("pair", pair).select("*", *[F.col(f"pair.{c}").alias(c) for c in fields])
+    keys = ["model_id", "depth_top_km", "depth_bottom_km"]
+    stacked = _stack(layers, keys, variables, ["filled", "n", "mean_gradient", "max_abs_gradient"])
+    return stacked.where(F.col("filled") > 0).select(
+        *keys, "variable", F.coalesce("n", F.lit(0)).alias("n"), "mean_gradient", "max_abs_gradient"
+    )

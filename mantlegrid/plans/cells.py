@@ -58,6 +58,15 @@ def merge_cell_revisions(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.read_changes(spark, path, fresh.schema, cellops.latest_deliveries)
 
 
+def cell_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return every past and present state of each cell, to reproduce results of an earlier date."""
+    versions = cellops.cell_versions(grid_cells(spark, root))
+    clustered = versions.hint("rebalance", "model_id").sortWithinPartitions("model_id", "depth_km")
+    return snapshots.write_table(clustered, output_path(spark, "cell_versions", root), partition_by=["model_id"]).select(
+        versions.columns
+    )
+
+
 def quarantine_invalid_cells(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the delivered rows that fail a validity rule, with the reason.
 

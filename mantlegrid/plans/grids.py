@@ -213,22 +213,58 @@ def common_grid_axes() -> tuple[list[float], list[float]]:
     return lats, lons
 
 
-def regridded(spark: SparkSession, root: str, variables=VARIABLES) -> DataFrame:
-    """Every model on the common grid at the standard depths, one column per variable."""
-    cells = to_bipolar_grid(_merged(spark, root).select("model_id", "depth_km", "lat", "lon", *variables))
+def _stored_cells(spark: SparkSession, root: str, variables=VARIABLES) -> DataFrame:
+    """Merged cells, written once for jobs that read them for values, axes and filled variables."""
+    cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *variables)
+    return snapshots.stage(spark, cells, output_path(spark, "staging/merged_cells", root))
+
+
+def regridded(cells: DataFrame, variables=VARIABLES) -> DataFrame:
+    """Merged cells of every model on the common grid at the standard depths, one column per variable."""
+    grid = to_bipolar_grid(cells.select("model_id", "depth_km", "lat", "lon", *variables))
     lats, lons = common_grid_axes()
-    return trilinear_on_grid(cells, model_axes(cells), STANDARD_DEPTHS_KM, lats, lons, list(variables))
+    return trilinear_on_grid(grid, model_axes(grid), STANDARD_DEPTHS_KM, lats, lons, list(variables))
 
 
 def regrid_model(spark: SparkSession, root: str) -> DataFrame:
     """Every model resampled onto the common 5-degree grid at the standard depths (trilinear)."""
-    cells = _merged(spark, root)
-    return _long(regridded(spark, root), ["model_id", "depth_km", "lat", "lon"], filled_variables(cells))
+    cells = _stored_cells(spark, root)
+    return _long(regridded(cells), ["model_id", "depth_km", "lat", "lon"], filled_variables(cells))
+
+
+FAST_PCT = 1.0
+"""Anomalies above this are fast, below its negative slow."""
+
+
+def count_votes(values: DataFrame) -> DataFrame:
+    """Per place and depth, how many models have fast or slow shear speed there.
+
+    ``values``: model_id, depth_km, lat, lon, vsv and dvs_pct on a common
+    grid. A model with any vsv takes part with its percent difference from
+    the model's mean at that depth, others with dvs_pct.
+    """
+    means = values.groupBy("model_id", "depth_km").agg(F.avg("vsv").alias("mean"))
+    speeds = means.groupBy("model_id").agg((F.count("mean") > 0).alias("has_speed"))
+    known = values.join(means, ["model_id", "depth_km"]).join(speeds, "model_id")
+    anomaly = F.when(F.col("has_speed"), pct_difference("vsv", "mean")).otherwise(F.col("dvs_pct"))
+    known = known.withColumn("anomaly", anomaly).where(F.col("anomaly").isNotNull())
+    return known.groupBy("depth_km", "lat", "lon").agg(
+        F.count(F.lit(1)).alias("n_models"),
+        F.count_if(F.col("anomaly") > FAST_PCT).alias("n_fast"),
+        F.count_if(F.col("anomaly") < -FAST_PCT).alias("n_slow"),
+        F.avg("anomaly").alias("mean_pct"),
+    )
+
+
+def anomaly_vote_map(spark: SparkSession, root: str) -> DataFrame:
+    """Where models agree: votes for fast and slow shear speed per place and standard depth."""
+    values = regridded(_stored_cells(spark, root, ["vsv", "dvs_pct"]), ["vsv", "dvs_pct"])
+    return count_votes(snapshots.stage(spark, values, output_path(spark, "staging/regridded", root)))
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Agreement of every model's shear speed (vsv, m/s) with model 1 on the common grid, per depth."""
-    vsv = regridded(spark, root, ["vsv"]).where(F.col("vsv").isNotNull())
+    vsv = regridded(_stored_cells(spark, root, ["vsv"]), ["vsv"]).where(F.col("vsv").isNotNull())
     units = earth_models(spark, root).select("model_id", velocity_factor("velocity_unit").alias("_f"))
     vsv = vsv.join(units, "model_id").select("model_id", "depth_km", "lat", "lon", (F.col("vsv") * F.col("_f")).alias("value"))
     base = vsv.where(F.col("model_id") == 1).select("depth_km", "lat", "lon", F.col("value").alias("v1"))

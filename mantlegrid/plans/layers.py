@@ -38,6 +38,11 @@ def layer_statistics(spark: SparkSession, root: str) -> DataFrame:
     return layerops.layer_statistics(cells, filled_variables(cells, VARIABLES))
 
 
+def model_vertical_gradient(spark: SparkSession, root: str) -> DataFrame:
+    """Radial gradient of every variable between neighbouring layers, for spotting discontinuities."""
+    return layerops.vertical_gradients(merged_cells(spark, root))
+
+
 def approx_layer_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles per layer and variable."""
     return layerops.layer_quantiles(merged_cells(spark, root))

@@ -16,6 +16,24 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return source_lines(spark, root), source_files(spark, root)
 
 
+def load_text_folder(spark: SparkSession, folder: str, files: DataFrame, out: str) -> DataFrame:
+    """Numbered lines (file_id, line_no, line) of the text files in ``folder``/file_id=<id>/.
+
+    ``files`` announces file_id, kind and n_lines. Below ``out`` the job
+    writes the lines, every file with its kind and number of lines
+    (``files``) and those that differ from what was announced
+    (``differing_files``); a file that was not announced counts as one.
+    """
+    lines = text.text_file_lines(spark, folder)
+    file_id = F.regexp_extract("file_path", r"/file_id=(\d+)/[^/]*$", 1).cast("long")
+    stored = snapshots.write_table(lines.select(file_id.alias("file_id"), "line_no", "line"), f"{out}/lines")
+    found = stored.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_found"))
+    known = files.select("file_id", "kind", "n_lines").join(found, "file_id", "full")
+    register = snapshots.write_table(known.withColumn("n_found", F.coalesce("n_found", F.lit(0))), f"{out}/files")
+    snapshots.write_table(register.where(~F.col("n_lines").eqNullSafe(F.col("n_found"))), f"{out}/differing_files")
+    return stored
+
+
 def scan_delimited_text(spark: SparkSession, root: str) -> DataFrame:
     """Every data token of keyed tables and profiles under its header field name."""
     lines, files = _inputs(spark, root)
