@@ -10,6 +10,7 @@ rewritten text are mapped back through these positions.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 
@@ -37,7 +38,9 @@ _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+|\.)"
 _DISGUISED = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}})+", re.I)
 _AT_PART, _DOT_PART = re.compile(_AT, re.I), re.compile(_DOT, re.I)
-_WORTH_REWRITING = re.compile(r"\b(?:dot|zero|one|two|three|four|five|six|seven|eight|nine)\b|[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]|[Ͱ-ӿԀ-ԯ٠-٩۰-۹०-९​-‏⁠﻿！-～]", re.I)
+_WRITTEN_OUT = re.compile(rf"\b(?:dot|{'|'.join(_DIGITS)})\b|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\s@|@\s", re.I)
+_CHANGED = frozenset(map(chr, _ALIKE)) | {c for c in map(chr, range(0x80, sys.maxunicode + 1)) if "！" <= c <= "～" or unicodedata.category(c) in ("Cf", "Nd")}
+"""Characters that ``plain_characters`` replaces or drops."""
 
 Rewritten = tuple[str, list[tuple[int, int]]]
 """A text and, for each of its characters, the range of source characters behind it."""
@@ -148,6 +151,11 @@ def disguised(text: str, known: dict[str, list[tuple[int, int]]]) -> dict[str, l
     return found
 
 
+def worth_rewriting(text: str) -> bool:
+    """Whether any of the transducers could change the text."""
+    return bool(_WRITTEN_OUT.search(text)) or not (text.isascii() or _CHANGED.isdisjoint(text))
+
+
 def _listed(found: dict[str, list[tuple[int, int]]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind in KINDS for start, end in sorted(found[kind]))
 
@@ -167,7 +175,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 known = identifiers(text)
                 plain.append(_listed(known))
-                if _WORTH_REWRITING.search(text):
+                if worth_rewriting(text):
                     more = disguised(text, known)
                     known = {kind: known[kind] + more[kind] for kind in KINDS}
                 spans.append(_listed(known))
