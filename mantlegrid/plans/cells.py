@@ -35,6 +35,12 @@ def merged_cells(spark: SparkSession, root: str) -> DataFrame:
     return cellops.current_cells(grid_cells(spark, root))
 
 
+def stored_cells(spark: SparkSession, root: str, variables=VARIABLES) -> DataFrame:
+    """Merged cells, written once for jobs that read them several times (for values, axes, means)."""
+    cells = merged_cells(spark, root).select("model_id", "depth_km", "lat", "lon", *variables)
+    return snapshots.stage(spark, cells, output_path(spark, "staging/merged_cells", root))
+
+
 def catalog(spark: SparkSession, root: str) -> DataFrame:
     """The model catalog, broadcast when its estimated size allows."""
     return broadcast_if_small(earth_models(spark, root))

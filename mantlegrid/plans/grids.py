@@ -18,6 +18,7 @@ from mantlegrid.operators.sampling import (
     trilinear,
     trilinear_on_grid,
 )
+from mantlegrid.plans.cells import stored_cells
 from mantlegrid.plans.ingest import reference_at_depths
 from mantlegrid.session import output_path
 from mantlegrid.sources import snapshots
@@ -213,12 +214,6 @@ def common_grid_axes() -> tuple[list[float], list[float]]:
     return lats, lons
 
 
-def _stored_cells(spark: SparkSession, root: str, variables=VARIABLES) -> DataFrame:
-    """Merged cells, written once for jobs that read them for values, axes and filled variables."""
-    cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *variables)
-    return snapshots.stage(spark, cells, output_path(spark, "staging/merged_cells", root))
-
-
 def regridded(cells: DataFrame, variables=VARIABLES) -> DataFrame:
     """Merged cells of every model on the common grid at the standard depths, one column per variable."""
     grid = to_bipolar_grid(cells.select("model_id", "depth_km", "lat", "lon", *variables))
@@ -228,7 +223,7 @@ def regridded(cells: DataFrame, variables=VARIABLES) -> DataFrame:
 
 def regrid_model(spark: SparkSession, root: str) -> DataFrame:
     """Every model resampled onto the common 5-degree grid at the standard depths (trilinear)."""
-    cells = _stored_cells(spark, root)
+    cells = stored_cells(spark, root)
     return _long(regridded(cells), ["model_id", "depth_km", "lat", "lon"], filled_variables(cells))
 
 
@@ -258,13 +253,13 @@ def count_votes(values: DataFrame) -> DataFrame:
 
 def anomaly_vote_map(spark: SparkSession, root: str) -> DataFrame:
     """Where models agree: votes for fast and slow shear speed per place and standard depth."""
-    values = regridded(_stored_cells(spark, root, ["vsv", "dvs_pct"]), ["vsv", "dvs_pct"])
+    values = regridded(stored_cells(spark, root, ["vsv", "dvs_pct"]), ["vsv", "dvs_pct"])
     return count_votes(snapshots.stage(spark, values, output_path(spark, "staging/regridded", root)))
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Agreement of every model's shear speed (vsv, m/s) with model 1 on the common grid, per depth."""
-    vsv = regridded(_stored_cells(spark, root, ["vsv"]), ["vsv"]).where(F.col("vsv").isNotNull())
+    vsv = regridded(stored_cells(spark, root, ["vsv"]), ["vsv"]).where(F.col("vsv").isNotNull())
     units = earth_models(spark, root).select("model_id", velocity_factor("velocity_unit").alias("_f"))
     vsv = vsv.join(units, "model_id").select("model_id", "depth_km", "lat", "lon", (F.col("vsv") * F.col("_f")).alias("value"))
     base = vsv.where(F.col("model_id") == 1).select("depth_km", "lat", "lon", F.col("value").alias("v1"))

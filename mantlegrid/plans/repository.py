@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from mantlegrid.operators.canonical import GRID_KEYS, variable_units
 from mantlegrid.operators.cells import filled_variables
 from mantlegrid.plans import ingest
+from mantlegrid.plans.cells import stored_cells
 from mantlegrid.session import output_path
 from mantlegrid.sources import snapshots
 from mantlegrid.sources.tables import earth_models
 
-INGESTS = (
-    ingest.ingest_layer_mean_model,
-    ingest.ingest_gridded_model,
-    ingest.ingest_anisotropic_model,
-    ingest.ingest_flat_cube_model,
-    ingest.ingest_keyed_text_model,
-    ingest.ingest_layer_files_model,
-)
+GRIDDED = (ingest.ingest_layer_mean_model, ingest.ingest_gridded_model, ingest.ingest_anisotropic_model)
+TEXTS = (ingest.ingest_flat_cube_model, ingest.ingest_keyed_text_model, ingest.ingest_layer_files_model)
+INGESTS = GRIDDED + TEXTS
 
 
 def long_grid(grid: DataFrame, speed_unit: F.Column) -> DataFrame:
@@ -40,9 +36,10 @@ def build_model_repository(spark: SparkSession, root: str) -> DataFrame:
     """
     models = earth_models(spark, root).where(F.col("layout") != "profile")
     units = models.select("model_id", "velocity_unit")
+    merged = stored_cells(spark, root)
     parts = []
     for job in INGESTS:
-        grid = job(spark, root)
+        grid = job(spark, root, merged) if job in GRIDDED else job(spark, root)
         if job is ingest.ingest_anisotropic_model:  # its speeds are converted
             parts.append(long_grid(grid, F.lit("m/s")))
         else:

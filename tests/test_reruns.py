@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mantlegrid.functions.coords import haversine_distance
 from mantlegrid.operators.interp import count_at_most
-from mantlegrid.plans import grids
+from mantlegrid.plans import grids, ingest, repository
 from mantlegrid.sources import snapshots
 from mantlegrid.streaming import cells as stream_cells
 
@@ -49,6 +49,32 @@ def test_batches_that_arrive_or_grow_between_runs_are_read(spark, sf001, folder)
     assert before < after.count() == cells.select(keys).distinct().count()
 
 
+def test_repository_follows_changed_input(spark, data_dir, tmp_path):
+    """A second run on changed input gives what an empty folder gives, and earlier ingests stay readable."""
+    source = f"{data_dir}/sf0.001"
+
+    def deliver(folder, cells, lines):
+        for name in ("earth_models", "source_files"):
+            spark.read.parquet(f"{source}/{name}.parquet").write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        spark.read.parquet(f"{source}/grid_cells.parquet").where(cells).write.mode("overwrite").parquet(f"{folder}/grid_cells.parquet")
+        spark.read.parquet(f"{source}/source_lines.parquet").where(lines).write.mode("overwrite").parquet(f"{folder}/source_lines.parquet")
+
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    withdrawn = spark.read.parquet(f"{source}/source_lines.parquet").agg(F.max("file_id")).first()[0]
+    changed = ("model_id not in (1, 1005) and depth_km > 150", f"file_id != {withdrawn}")
+    deliver(old, "true", "true")
+    before = repository.build_model_repository(spark, old).count()
+    grid = ingest.ingest_gridded_model(spark, old)
+    cells = grid.count()
+    ingest.ingest_keyed_text_model(spark, old)
+    assert grid.count() == cells
+    deliver(old, *changed)
+    deliver(new, *changed)
+    again, fresh = (repository.build_model_repository(spark, folder) for folder in (old, new))
+    assert 0 < fresh.count() < before
+    assert again.exceptAll(fresh).isEmpty() and fresh.exceptAll(again).isEmpty()
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_whole_tables_are_replaced(spark, tmp_path, mode):
     old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
