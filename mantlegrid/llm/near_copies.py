@@ -218,10 +218,10 @@ def near_copies(
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     banded = stage(banded.join(shared, "band"), "buckets")
     central = banded.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    wanted = stage(
-        sketches.select("doc_id", "bits").join(central, "doc_id").dropDuplicates(["doc_id"]).join(texts.dropDuplicates(["doc_id"]), "doc_id"),
-        "candidates",
-    )
+    # Only rows that repeat an id are reduced to one, as that sorts and sends whole texts once more.
+    repeated = stage(sketches.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = texts.join(repeated, "doc_id", "left_anti").union(texts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    wanted = stage(sketches.select("doc_id", "bits").join(central, "doc_id").dropDuplicates(["doc_id"]).join(once, "doc_id"), "candidates")
     weights, bits, texts = wanted.select("doc_id", "weight"), wanted.select("doc_id", "bits"), wanted.select("doc_id", "text")
     least = least_likeness(threshold)
 
