@@ -99,9 +99,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
 
-    plain = F.filter("findings", lambda f: f["kind"].isin(*[rule.kind for rule in PLAIN]))
-    counts = [F.size(F.filter("findings", lambda f, kind=rule.kind: f["kind"] == kind)).cast("long").alias(f"n_{rule.kind}") for rule in PLAIN]
-    return found.select(F.col("path").alias("doc_id"), *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda f: f["kind"].isin(*kinds))
+
+    plain = [rule.kind for rule in PLAIN]
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+    return found.select(F.col("path").alias("doc_id"), *counts, F.sha2(listed(of_kind(*plain)), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
 
 
 def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
