@@ -16,6 +16,11 @@ def unit(lon, lat):
     return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
 
 
+def field(depth, lat, lon):
+    """Linear between grid values, also over the date line."""
+    return 4.0 + 0.0001 * depth + 0.01 * lat + 0.001 * abs((lon + 180) % 360 - 180)
+
+
 def inside(lon0, lat0, lon1, lat1, res) -> set[tuple[int, int]]:
     """Every map point of the globe put to the test."""
     a, b, c, d = unit(np.array([lon0, lon1, lon1, lon0]), np.array([lat0, lat0, lat1, lat1]))
@@ -57,10 +62,10 @@ def test_region_points_equal_a_test_of_the_whole_globe(spark):
 
 @pytest.fixture(scope="module")
 def even_world(spark, tmp_path_factory):
-    """A made-up model whose shear speed is the same everywhere but in one hole, with requests, points and pairs."""
+    """A made-up model with requests, points and pairs: even shear speed but for one hole, and vpv linear in every direction."""
     root = str(tmp_path_factory.mktemp("world"))
     lat, lon = np.arange(-87.5, 90, 5.0), np.arange(0, 360, 7.5)
-    cells = [(1, 1, d, float(a), float(b), 4.0 + 0.01 * float(a), None if (a, b) == (2.5, 90.0) else 4.5) for d in (50.0, 150.0, 500.0, 1200.0) for a in lat for b in lon]
+    cells = [(1, 1, d, float(a), float(b), field(d, float(a), float(b)), None if (a, b) == (2.5, 90.0) else 4.5) for d in (50.0, 150.0, 500.0, 1200.0) for a in lat for b in lon]
     cells = spark.createDataFrame(cells, "model_id long, batch_id long, depth_km double, lat double, lon double, vpv double, vsv double")
     others = [F.lit(None).cast("double").alias(v) for v in ("vph", "vsh", "rho", "eta", "dvp_pct", "dvs_pct")]
     tables = {
@@ -90,7 +95,7 @@ def test_regional_maps_of_a_plain_field(spark, even_world):
     for k in (0, 2, 4, 6, 9, 11):
         mine = [r for r in rows if r.section_id == k]
         assert len(mine) == 3 * len(inside(*REGIONS[k])) and {r.depth_km for r in mine} == {410.0, 660.0, 1000.0}
-        assert np.allclose([r.value for r in mine], [4.0 + 0.01 * r.lat for r in mine])
+        assert np.allclose([r.value for r in mine], [field(r.depth_km, r.lat, r.lon) for r in mine])
 
 
 def test_travel_times_at_one_speed(spark, even_world):
