@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mantlegrid.functions.coords import haversine_distance
+from mantlegrid.operators.cells import merge_revisions
 from mantlegrid.operators.interp import count_at_most
 from mantlegrid.plans import grids, ingest, repository
 from mantlegrid.sources import snapshots
@@ -49,6 +50,18 @@ def test_batches_that_arrive_or_grow_between_runs_are_read(spark, sf001, folder)
     assert before < after.count() == cells.select(keys).distinct().count()
 
 
+def test_corrected_and_withdrawn_batches_count_as_they_are_now(spark, sf001, folder):
+    batches = [r[0] for r in spark.read.parquet(f"{sf001}/grid_cells.parquet").where("model_id <= 4").select("batch_id").distinct().orderBy("batch_id").collect()]
+    deliver(spark, sf001, folder, 1, "true")
+    stream_cells.restart_cell_ingest(spark, str(folder))
+    cells = spark.read.parquet(f"{sf001}/grid_cells.parquet").where(f"model_id <= 4 and batch_id != {batches[0]}")
+    changed = cells.withColumn("vsv", F.when(F.col("batch_id") == batches[-1], F.col("vsv") + 1).otherwise(F.col("vsv")))
+    changed.write.mode("overwrite").parquet(str(folder / "grid_cells.parquet"))
+    found = stream_cells.restart_cell_ingest(spark, str(folder))
+    wanted = merge_revisions(changed, with_stats=False).select(found.columns)
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+
+
 def test_repository_follows_changed_input(spark, data_dir, tmp_path):
     """A second run on changed input gives what an empty folder gives, and earlier ingests stay readable."""
     source = f"{data_dir}/sf0.001"
