@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mantlegrid.llm.words import hashed_words, mix
+from mantlegrid.operators.interp import count_at_most
 
 CELLS = 24
 """Cells of the stored fingerprint, in three equal parts; each digest has a cell in every part."""
@@ -28,7 +29,6 @@ PIECE_WORDS = 8
 """Mean length of the pieces a long paragraph is cut into."""
 
 BUCKET_ROWS = 20_000
-MOST_BUCKETS = 1_000
 ROWS = 256
 
 _SALTS = [np.uint64(s) for s in (0x51ED270B, 0xB492B66F, 0x9AE16A3B)]
@@ -164,13 +164,16 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     count = slim.select("doc_id").count()
-    ranges = min(MOST_BUCKETS, -(-count // BUCKET_ROWS))
+    ranges = max(1, -(-count // BUCKET_ROWS))
     bounds = sorted(set(slim.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges))) if ranges > 1 else []
-    bucket = F.coalesce(F.size(F.filter(F.array(*(F.lit(int(b)) for b in bounds)), lambda b: b <= F.col("doc_id"))), F.lit(0)) if bounds else F.lit(0)
+    bucket = count_at_most(F.lit([int(b) for b in bounds]), F.col("doc_id")) if bounds else F.lit(0)
     firsts = [(r[0], r[1]) for r in slim.groupBy(bucket.alias("bucket")).agg(F.min("doc_id")).orderBy("bucket").collect()]
-    guest: Column = F.lit(None).cast("int")
-    for i, (_, first) in enumerate(firsts):
-        guest = F.when(F.col("doc_id").eqNullSafe(F.lit(first)), firsts[i - 1][0]).otherwise(guest)
+    # By range: its first id, and the range before it (of the first one, the last) that needs this row too.
+    first, before = [None] * (len(bounds) + 1), [0] * (len(bounds) + 1)
+    for i, (at, doc_id) in enumerate(firsts):
+        first[at], before[at] = doc_id, firsts[i - 1][0]
+    leads = F.col("doc_id").eqNullSafe(F.element_at(F.lit(first).cast("array<bigint>"), bucket + 1))
+    guest = F.when(leads, F.element_at(F.lit(before), bucket + 1))
     seats = F.array_compact(F.array(F.struct(bucket.alias("bucket"), F.lit(False).alias("guest")), F.when(guest.isNotNull(), F.struct(guest.alias("bucket"), F.lit(True).alias("guest")))))
     seated = slim.select("doc_id", "text", F.explode(seats).alias("seat")).select("doc_id", "text", "seat.*")
     order = Window.partitionBy("bucket").orderBy("guest", "doc_id", F.crc32("text"))

@@ -298,7 +298,11 @@ def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Dat
     white space within a block becomes one space, blocks are joined by one
     line end. A NULL, empty or textless page gives an empty text.
     """
-    sample = pages.select("html").where("length(html) > 0").orderBy(F.xxhash64("page_id")).limit(sample_pages).select(F.substring("html", 1, 100_000)).collect()
+    # Chosen by id first, so that the tasks do not each send a full sample of pages to the driver.
+    hashed = F.xxhash64("page_id")
+    named = pages.where(F.col("page_id").isNotNull() & (F.length("html") > 0))
+    chosen = [r[0] for r in named.select("page_id").distinct().orderBy(hashed).limit(sample_pages).collect()]
+    sample = named.where(F.col("page_id").isin(chosen)).groupBy("page_id").agg(F.min("html").alias("html")).orderBy(hashed).select("html").collect()
     paragraphs = [text for row in sample for _, text in parse(row[0]).blocks if len(text) > 40]
     model = boosted(*examples(paragraphs or ["a short text of a few words, then more."]), depth=5)
 
