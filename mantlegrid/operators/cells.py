@@ -95,6 +95,34 @@ def cell_versions(cells: DataFrame) -> DataFrame:
     )
 
 
+def release_changes(cells: DataFrame) -> DataFrame:
+    """What each quarterly release adds, removes or corrects, per model and variable.
+
+    A release at the first day of a quarter holds the latest deliveries loaded
+    before it. Only the releases that a cell has deliveries for are compared,
+    each with the cell's last state before, so no release is built as a whole.
+    Returns released_at, model_id, variable, n_added, n_removed, n_changed and
+    max_abs_change (NULL without changes), where any of the counts is above 0.
+    """
+    release = (F.date_trunc("quarter", "loaded_at") + F.expr("INTERVAL 3 MONTH")).cast("timestamp_ntz")
+    states = merge_revisions(cells.withColumn("released_at", release), with_stats=False, extra_keys=("released_at",))
+    in_time = Window.partitionBy(*CELL_KEY).orderBy("released_at")
+    states = states.withColumn("before", F.lag(F.struct(*VARIABLES)).over(in_time))
+    aggs = []
+    for v in VARIABLES:
+        old, new = F.col(f"before.{v}"), F.col(v)
+        aggs += [
+            F.count_if(new.isNotNull() & old.isNull()).alias(f"{v}__n_added"),
+            F.count_if(new.isNull() & old.isNotNull()).alias(f"{v}__n_removed"),
+            F.count_if(new != old).alias(f"{v}__n_changed"),
+            F.max(F.when(new != old, F.abs(new - old))).alias(f"{v}__max_abs_change"),
+        ]
+    fields = ("n_added", "n_removed", "n_changed", "max_abs_change")
+    rows = states.groupBy("released_at", "model_id").agg(*aggs)
+    each = F.array(*[F.struct(F.lit(v).alias("variable"), *[F.col(f"{v}__{f}").alias(f) for f in fields]) for v in VARIABLES])
+    return rows.select("released_at", "model_id", F.inline(each)).where("n_added + n_removed + n_changed > 0")
+
+
 def filled_variables(cells: DataFrame, variables=VARIABLES) -> DataFrame:
     """Per model, one row per variable that has at least one non-null value."""
     flags = cells.groupBy("model_id").agg(

@@ -73,6 +73,11 @@ def cell_version_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def release_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Release notes: values that each quarterly release adds, removes or corrects."""
+    return cellops.release_changes(grid_cells(spark, root))
+
+
 def quarantine_invalid_cells(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the delivered rows that fail a validity rule, with the reason.
 

@@ -25,9 +25,8 @@ DAY_COLUMNS = ["day", *CELL_TABLE_COLUMNS]
 
 
 def daily_states(deliveries: DataFrame) -> DataFrame:
-    """Per cell and UTC day of ``loaded_at`` the delivery that counted at the day's end; merging it again changes nothing."""
-    day = F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone()))
-    return merge_revisions(deliveries.withColumn("day", day), with_stats=False, extra_keys=("day",)).select(*DAY_COLUMNS)
+    """Per cell and day of ``loaded_at`` the delivery that counted at the day's end; merging it again changes nothing."""
+    return merge_revisions(deliveries.withColumn("day", F.to_date("loaded_at")), with_stats=False, extra_keys=("day",)).select(*DAY_COLUMNS)
 
 
 def running_layer_means(states: DataFrame) -> DataFrame:
