@@ -9,6 +9,7 @@ from mantlegrid import VARIABLES
 from mantlegrid.functions.values import pct_difference, radius_from_depth, velocity_factor, voigt_shear, wrap_lon
 from mantlegrid.operators import canonical as canon
 from mantlegrid.operators.cells import current_cells, filled_variables
+from mantlegrid.operators.gaps import fill_gaps, with_filled
 from mantlegrid.operators.grid import attach_indices, densify, drop_repeated_meridian, to_bipolar_grid
 from mantlegrid.operators.interp import cubic_layer_weights, nearest_layer_pairs
 from mantlegrid.operators.sampling import (
@@ -278,6 +279,19 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return stats.select("model_id", "depth_km", "n", "mean_diff", "rms_diff", corr.alias("corr"))
 
 
+def fill_model_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Fill every missing value of every model from its nearest neighbours, so that maps and sections have no holes.
+
+    The complete grid, delivered and filled values together, is written as table ``complete_grid``.
+    """
+    dense = densify(drop_repeated_meridian(stored_cells(spark, root))).drop("present")
+    dense = snapshots.stage(spark, dense, output_path(spark, "staging/dense_cells", root))
+    filled = snapshots.stage(spark, fill_gaps(dense, output_path(spark, "staging/gaps", root)), output_path(spark, "staging/filled", root))
+    complete = with_filled(dense, filled).hint("rebalance", "model_id", "depth_km")
+    snapshots.write_table(complete, output_path(spark, "complete_grid", root), partition_by=["model_id"])
+    return filled
+
+
 def write_canonical_grid(spark: SparkSession, root: str) -> DataFrame:
     """Persist the cleaned cells of every model with their indices, partitioned by model and layer.
 
