@@ -28,7 +28,7 @@ GROWTH = 4
 PIECE_WORDS = 8
 """Mean length of the pieces a long paragraph is cut into."""
 
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 4_000
 ROWS = 256
 
 _SALTS = [np.uint64(s) for s in (0x51ED270B, 0xB492B66F, 0x9AE16A3B)]
