@@ -4,29 +4,38 @@ from __future__ import annotations
 
 import numpy as np
 
-START, END = 0, 1
-WINDOW = 16
+START, END, OTHER = 0, 1, 2
+WINDOW, STEP = 32, 16
 WIDTH, HIDDEN = 32, 64
-_HIDE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+LIMIT = 60
+"""Bound of a symbol's score before the exponential."""
+_HIDE = np.triu(np.full((STEP, WINDOW), -1e9, np.float32), WINDOW - STEP + 1)
 
 
-def windows(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(inputs, targets, owner): windows that overlap by half and score every symbol once.
+def window_places(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sequence, number within it) of the windows that cover sequences of symbols with n + 1 offsets.
 
-    A target is -1 where it was scored by the window before or lies past the
-    end. Each sequence ends with END; inputs are the targets shifted by START.
+    Each window scores the next STEP symbols of its sequence, the end included.
     """
-    inputs, targets, owner = [], [], []
-    for i, sequence in enumerate(sequences):
-        given, wanted, scored = [START, *sequence], [*sequence, END], 0
-        for at in range(0, max(len(given) - WINDOW // 2, 1), WINDOW // 2):
-            x, y = given[at : at + WINDOW], wanted[at : at + WINDOW]
-            y[: scored - at] = [-1] * max(scored - at, 0)
-            scored = at + len(x)
-            inputs.append(x + [START] * (WINDOW - len(x)))
-            targets.append(y + [-1] * (WINDOW - len(y)))
-            owner.append(i)
-    return np.array(inputs, np.int32).reshape(-1, WINDOW), np.array(targets, np.int32).reshape(-1, WINDOW), np.array(owner, np.int64)
+    counts = (np.diff(offsets) + STEP) // STEP
+    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def windows(symbols: np.ndarray, offsets: np.ndarray, owner: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and targets of the chosen windows.
+
+    A window reads WINDOW symbols and scores what follows each of the last
+    STEP; the others were scored before and serve as context. START stands
+    before a sequence; a target past the END is -1.
+    """
+    if not len(symbols):
+        symbols = np.array([END])
+    first, size = offsets[owner][:, None], np.diff(offsets)[owner][:, None]
+    at = number[:, None] * STEP + np.arange(STEP - WINDOW, STEP)
+    read = np.where((at > 0) & (at <= size), symbols[np.clip(first + at - 1, 0, len(symbols) - 1)], START)
+    at = at[:, -STEP:]
+    wanted = np.where(at < size, symbols[np.minimum(first + at, len(symbols) - 1)], np.where(at == size, END, -1))
+    return read, wanted
 
 
 class Attention:
@@ -40,39 +49,51 @@ class Attention:
 
         self.p = {
             "symbol": start(symbols, WIDTH),
-            "place": start(WINDOW, WIDTH),
+            "place": start(WINDOW, WIDTH) * np.float32(0.3),
             "query": start(WIDTH, WIDTH),
             "key": start(WIDTH, WIDTH),
-            "value": start(WIDTH, WIDTH),
-            "mix": start(WIDTH, WIDTH) * np.float32(0.3),
+            "value": start(WIDTH, WIDTH) * np.float32(0.3),
             "up": start(WIDTH, HIDDEN),
             "down": start(HIDDEN, WIDTH) * np.float32(0.3),
             "out": start(WIDTH, symbols) * np.float32(0.3),
             "bias": np.zeros(symbols, np.float32),
         }
 
+    def vector(self) -> np.ndarray:
+        """All parameters in one row."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def load(self, vector: np.ndarray) -> None:
+        at = 0
+        for name, value in self.p.items():
+            self.p[name] = vector[at : at + value.size].reshape(value.shape).astype(np.float32)
+            at += value.size
+
     def forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        p, s = self.p, {}
-        s["x"] = p["symbol"][inputs] + p["place"]
-        for name in ("query", "key", "value"):
-            s[name] = s["x"] @ p[name]
+        p, late, s = self.p, inputs[:, -STEP:], {}
+
+        def looked_up(name: str, at: np.ndarray) -> np.ndarray:  # a symbol's product with a matrix is the same everywhere
+            return (p["symbol"] @ p[name])[at] + p["place"][-at.shape[1] :] @ p[name]
+
+        s["query"], s["key"], s["value"] = looked_up("query", late), looked_up("key", inputs), looked_up("value", inputs)
         weight = s["query"] @ s["key"].transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + _HIDE
-        weight = np.exp(weight - weight.max(axis=-1, keepdims=True))
+        weight = np.exp(np.minimum(weight, LIMIT))
         s["weight"] = weight / weight.sum(axis=-1, keepdims=True)
-        s["read"] = s["weight"] @ s["value"]
-        s["h"] = s["x"] + s["read"] @ p["mix"]
-        s["r"] = np.maximum(s["h"] @ p["up"], 0)
-        s["y"] = s["h"] + s["r"] @ p["down"]
+        s["h"] = p["symbol"][late] + p["place"][-STEP:] + s["weight"] @ s["value"]
+        flat = s["h"].reshape(-1, WIDTH)
+        s["r"] = np.maximum(flat @ p["up"], 0)
+        s["y"] = (flat + s["r"] @ p["down"]).reshape(s["h"].shape)
         return s
 
     def log_chances(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Natural log-probability of every target; 0 where the target is -1."""
         out = np.zeros(targets.shape)
         wanted = targets >= 0
-        logits = self.forward(inputs)["y"][wanted] @ self.p["out"] + self.p["bias"]
-        top = logits.max(axis=-1)
+        y = self.forward(inputs)["y"][wanted]
+        logits = np.column_stack([y, np.ones(len(y), np.float32)]) @ np.vstack([self.p["out"], self.p["bias"]])
+        np.clip(logits, -LIMIT, LIMIT, out=logits)  # keeps every exponential within 32 bits
         chosen = logits[np.arange(len(logits)), targets[wanted]]
-        out[wanted] = chosen - top - np.log(np.exp(logits - top[:, None]).sum(axis=-1))
+        out[wanted] = chosen - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
         return out
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
@@ -88,34 +109,37 @@ class Attention:
         g = {"out": y.T @ error, "bias": error.sum(axis=0)}
         dy = np.zeros_like(s["y"])
         dy[wanted] = error @ p["out"].T
-        g["down"] = flat(s["r"]).T @ flat(dy)
-        dr = (dy @ p["down"].T) * (s["r"] > 0)
-        g["up"] = flat(s["h"]).T @ flat(dr)
-        dh = dy + dr @ p["up"].T
-        g["mix"] = flat(s["read"]).T @ flat(dh)
-        dread = dh @ p["mix"].T
-        dweight = dread @ s["value"].transpose(0, 2, 1)
+        g["down"] = s["r"].T @ flat(dy)
+        dr = (flat(dy) @ p["down"].T) * (s["r"] > 0)
+        g["up"] = flat(s["h"]).T @ dr
+        dh = dy + (dr @ p["up"].T).reshape(dy.shape)
+        dweight = dh @ s["value"].transpose(0, 2, 1)
         dscore = s["weight"] * (dweight - (dweight * s["weight"]).sum(axis=-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-        parts = {"value": s["weight"].transpose(0, 2, 1) @ dread, "query": dscore @ s["key"], "key": dscore.transpose(0, 2, 1) @ s["query"]}
-        dx = dh
-        for name, part in parts.items():
-            g[name] = flat(s["x"]).T @ flat(part)
-            dx = dx + part @ p[name].T
+        x = p["symbol"][inputs] + p["place"]
+        dx = np.zeros_like(x)
+        dx[:, -STEP:] = dh
+        dquery = dscore @ s["key"]
+        g["query"] = flat(x[:, -STEP:]).T @ flat(dquery)
+        dx[:, -STEP:] += dquery @ p["query"].T
+        for name, part in {"value": s["weight"].transpose(0, 2, 1) @ dh, "key": dscore.transpose(0, 2, 1) @ s["query"]}.items():
+            g[name] = flat(x).T @ flat(part)
+            dx += part @ p[name].T
         g["place"] = dx.sum(axis=0)
-        rows = inputs.ravel()
-        where = np.zeros((len(rows), len(p["symbol"])), np.float32)
-        where[np.arange(len(rows)), rows] = 1
+        where = np.zeros((inputs.size, len(p["symbol"])), np.float32)
+        where[np.arange(inputs.size), inputs.ravel()] = 1
         g["symbol"] = where.T @ flat(dx)
         return g
 
-    def train(self, inputs: np.ndarray, targets: np.ndarray, steps: int = 1000, batch: int = 256, rate: float = 0.01) -> None:
-        """Adam on random batches with a falling step size."""
-        rng = np.random.default_rng(4)
+    def train(self, symbols: np.ndarray, offsets: np.ndarray, steps: int, rates: tuple[float, float], seed: int = 4, batch: int = 64) -> None:
+        """Adam on random windows of the sequences, with a step size that falls between the two rates."""
+        rng = np.random.default_rng(seed)
+        owner, number = window_places(offsets)
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        for step in range(1, steps + 1 if len(inputs) else 1):
-            rows = rng.integers(0, len(inputs), min(batch, len(inputs)))
-            for name, g in self.gradients(inputs[rows], targets[rows]).items():
+        for step in range(1, steps + 1 if len(owner) else 1):
+            rows = rng.integers(0, len(owner), batch)
+            rate = rates[0] + (rates[1] - rates[0]) * step / steps
+            for name, g in self.gradients(*windows(symbols, offsets, owner[rows], number[rows])).items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
                 mean, spread = first[name] / (1 - 0.9**step), second[name] / (1 - 0.99**step)
-                self.p[name] -= (rate * (1 - step / (steps + 1)) * mean / (np.sqrt(spread) + 1e-8)).astype(np.float32)
+                self.p[name] -= (rate * mean / (np.sqrt(spread) + 1e-8)).astype(np.float32)
