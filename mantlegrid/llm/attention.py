@@ -73,13 +73,17 @@ class Attention:
         p, late, s = self.p, inputs[:, -STEP:], {}
 
         def looked_up(name: str, at: np.ndarray) -> np.ndarray:  # a symbol's product with a matrix is the same everywhere
-            return (p["symbol"] @ p[name])[at] + p["place"][-at.shape[1] :] @ p[name]
+            out = np.take(p["symbol"] @ p[name], at, axis=0)
+            out += p["place"][-at.shape[1] :] @ p[name]
+            return out
 
         s["query"], s["key"], s["value"] = looked_up("query", late), looked_up("key", inputs), looked_up("value", inputs)
-        weight = s["query"] @ s["key"].transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + _HIDE
-        weight = np.exp(np.minimum(weight, LIMIT))
-        s["weight"] = weight / weight.sum(axis=-1, keepdims=True)
-        s["h"] = p["symbol"][late] + p["place"][-STEP:] + s["weight"] @ s["value"]
+        weight = s["query"] @ s["key"].transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
+        weight += _HIDE
+        np.exp(np.minimum(weight, LIMIT, out=weight), out=weight)
+        weight /= weight @ np.ones((WINDOW, 1), np.float32)
+        s["weight"] = weight
+        s["h"] = np.take(p["symbol"], late, axis=0) + p["place"][-STEP:] + s["weight"] @ s["value"]
         flat = s["h"].reshape(-1, WIDTH)
         s["r"] = np.maximum(flat @ p["up"], 0)
         s["y"] = (flat + s["r"] @ p["down"]).reshape(s["h"].shape)
@@ -91,7 +95,7 @@ class Attention:
         wanted = targets >= 0
         y = self.forward(inputs)["y"][wanted]
         logits = np.column_stack([y, np.ones(len(y), np.float32)]) @ np.vstack([self.p["out"], self.p["bias"]])
-        np.clip(logits, -LIMIT, LIMIT, out=logits)  # keeps every exponential within 32 bits
+        np.minimum(logits, LIMIT, out=logits)  # keeps every exponential within 32 bits
         chosen = logits[np.arange(len(logits)), targets[wanted]]
         out[wanted] = chosen - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32))
         return out
