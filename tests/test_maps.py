@@ -98,6 +98,19 @@ def test_regional_maps_of_a_plain_field(spark, even_world):
         assert np.allclose([r.value for r in mine], [field(r.depth_km, r.lat, r.lon) for r in mine])
 
 
+def test_points_of_a_region_are_not_broadcast(spark, even_world, tmp_path):
+    """A made-up request with 760,000 map points, in a session that broadcasts 64 MB at most."""
+    for name in ("grid_cells", "earth_models"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{even_world}/{name}.parquet")
+    row = (1, 1, "vpv", 10.0, -60.0, 110.0, 60.0, 0.125)
+    spark.createDataFrame([row], spark.read.parquet(f"{even_world}/sections.parquet").schema).write.parquet(f"{tmp_path}/sections.parquet")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", 64 << 20)
+    try:
+        assert maps.region_map_job(spark, str(tmp_path)).where("value is not null").count() > 3 * 760_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_travel_times_at_one_speed(spark, even_world):
     found = {r.pair_id: r for r in maps.path_travel_times(spark, even_world).collect()}
     assert found.keys() == {*range(61), 66, 68}  # without the origin, two-component, unknown and coinciding ends
