@@ -21,6 +21,14 @@ def test_small_sources_reach_their_targets(many_sources):
     assert share["s7"] == pytest.approx(0.01, rel=0.01) and share["s8"] == 0 and share["s9"] > 0
 
 
+def test_topics_are_found_in_all_documents(spark):
+    """Made-up texts of two kinds. The rarer kind has the ids that come last by their hash."""
+    ids = spark.range(6000).selectExpr("id as doc_id", "row_number() over (order by xxhash64(id)) > 5500 as rare")
+    docs = ids.selectExpr("doc_id", "if(rare, 'granite basalt gabbro', 'violin cello flute') as text", "'en' as lang", "'s' as source")
+    found = mixture.sample_mixture(docs).join(ids, "doc_id").select("rare", "topic").distinct().collect()
+    assert len(found) == len({r.topic for r in found}) == 2
+
+
 @pytest.mark.parametrize("targets", [{"source": {"none": 0.1}}, {"lang": {"en": 0.9, "de": 0.3}}, {"lang": {"en": 0.5, "de": 0.3}}, {"size": {"1": 1.0}}])
 def test_targets_that_cannot_be_met_are_an_error(many_sources, targets):
     with pytest.raises(ValueError, match="targets"):
