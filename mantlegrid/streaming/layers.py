@@ -62,4 +62,8 @@ def stream_layer_means(spark: SparkSession, root: str, files_per_trigger: int =
     stream = stream_source(spark, root, "grid_cells", deliveries.schema, files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", output_path(spark, "layer_stream/checkpoint", root))
     writer.trigger(availableNow=True).start().awaitTermination()
-    return running_layer_means(snapshots.read_changes(spark, table, daily_states(deliveries).schema, daily_states))
+
+    def merge(rows: DataFrame) -> DataFrame:  # all days of a cell in one task, as the running means need them
+        return daily_states(rows.repartition(*CELL_KEY))
+
+    return running_layer_means(snapshots.read_changes(spark, table, daily_states(deliveries).schema, merge))

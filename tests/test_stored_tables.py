@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from mantlegrid.operators.cells import merge_revisions
+from mantlegrid.operators.cells import latest_deliveries, merge_revisions
 from mantlegrid.plans import cells, ingest
 from mantlegrid.session import output_path
 from mantlegrid.sources import snapshots
@@ -32,11 +32,27 @@ def rows(df):
 
 
 def test_changes_cover_every_run_once():
-    for last in range(40):
+    for last in range(2100):
         found = snapshots.changes_between(0, last)
-        sizes = [(n + 1) & -(n + 1) for n in found]
+        sizes = [max(32**k for k in range(4) if (n + 1) % 32**k == 0) for n in found]
         assert sum(sizes) == last + 1
-        assert len(found) <= (last + 1).bit_length()
+        assert len(found) == sum((last + 1) // 32**k % 32 for k in range(4))
+
+
+def test_rows_are_rewritten_once_in_a_thousand_runs():
+    assert sum(snapshots.runs_held(n) - 1 for n in range(1000)) < 1000
+
+
+def test_merged_changes_hold_the_latest_rows(spark, tmp_path):
+    """70 runs that each correct one cell and add another."""
+    def run(n):
+        return spark.range(2).selectExpr("1L model_id", "1D depth_km", f"0D + id * {n + 1} lat", "0D lon", f"{n}L batch_id", f"timestamp_seconds({n}) loaded_at", f"0D + {n} vsv")
+
+    for n in range(70):
+        snapshots.write_change(run(n), str(tmp_path), n, latest_deliveries, "model_id")
+    found = snapshots.read_changes(spark, str(tmp_path), run(0).schema, latest_deliveries).collect()
+    assert {r.lat: r.vsv for r in found} == {0.0: 69.0} | {n + 1.0: float(n) for n in range(70)} and len(found) == 71
+    assert spark.read.parquet(f"{tmp_path}/v=63").count() == 33
 
 
 def test_stream_over_several_files_with_a_stop(spark, sf001, folder):
