@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mantlegrid import VARIABLES
 from mantlegrid.functions.values import pct_difference, radius_from_depth, velocity_factor, voigt_shear, wrap_lon
 from mantlegrid.operators import canonical as canon
-from mantlegrid.operators.cells import current_cells, filled_variables
+from mantlegrid.operators.cells import current_cells, filled_variables, valid_coordinates
 from mantlegrid.operators.gaps import fill_gaps, with_filled
 from mantlegrid.operators.grid import attach_indices, densify, drop_repeated_meridian, to_bipolar_grid
 from mantlegrid.operators.interp import cubic_layer_weights, nearest_layer_pairs
@@ -120,16 +120,15 @@ def depth_slice_map(spark: SparkSession, root: str) -> DataFrame:
     """Maps of every model at the standard depths, linear in r between the enclosing layers.
 
     The radial weights (two layers per target depth, one when the depth is
-    a layer) are built on the per-model axes and joined to the merged cells
-    on their exact radius, so only the layers that feed a map are read and
-    no densified copy of the models is written. The full map frame
-    (every latitude x longitude of the model) is generated per (model,
-    depth, latitude) row after a repartition, so no single task expands a
-    large model's whole map, and cells no layer provides come out NULL.
+    a layer) come from the per-model axes, which are small. The deliveries
+    are shuffled once, by model, latitude and longitude: merging a cell's
+    deliveries and interpolating between its column's layers then need no
+    further exchange. Every latitude x longitude of the model travels along
+    as a row without a depth, so places that no layer provides come out NULL.
     """
-    cells = _merged(spark, root).select("model_id", "depth_km", "lat", "lon", *VARIABLES)
-    filled = filled_variables(cells)
-    axes = model_axes(cells).where(F.size("r_axis") >= 2)
+    cells = grid_cells(spark, root)
+    axes = model_axes(cells.where(valid_coordinates())).where(F.size("r_axis") >= 2)
+    axes = snapshots.stage(spark, axes, output_path(spark, "staging/slice_axes", root))
     depths = F.array(*[F.lit(d) for d in STANDARD_DEPTHS_KM])
     targets = axes.select("model_id", "r_axis", F.explode(depths).alias("target_depth_km"))
     targets = targets.withColumn("r", radius_from_depth("target_depth_km"))
@@ -138,19 +137,19 @@ def depth_slice_map(spark: SparkSession, root: str) -> DataFrame:
         "model_id", "target_depth_km", F.element_at("r_axis", F.col("r_idx") + 1).alias("r"), "w_r"
     )
     need = weights.groupBy("model_id", "target_depth_km").agg(F.count(F.lit(1)).alias("_need"))
-    weights = weights.join(need, ["model_id", "target_depth_km"])
-    layer_cells = cells.withColumn("r", radius_from_depth("depth_km")).drop("depth_km")
-    joined = layer_cells.join(weights, ["model_id", "r"])
-    aggs = [F.when(F.count(v) == F.first("_need"), F.sum(F.col("w_r") * F.col(v))).alias(v) for v in VARIABLES]
-    values = joined.groupBy("model_id", "target_depth_km", "lat", "lon").agg(*aggs)
-    rows = axes.select("model_id", F.explode(depths).alias("target_depth_km"), "lat_axis", "lon_axis")
-    rows = rows.select("model_id", "target_depth_km", F.explode("lat_axis").alias("lat"), "lon_axis")
-    frame = rows.repartition("model_id", "target_depth_km", "lat").select(
-        "model_id", "target_depth_km", "lat", F.explode("lon_axis").alias("lon")
-    )
-    maps = frame.join(values, ["model_id", "target_depth_km", "lat", "lon"], "left")
-    maps = maps.withColumnRenamed("target_depth_km", "depth_km")
-    return _long(maps, ["model_id", "depth_km", "lat", "lon"], filled)
+    everywhere = need.select("model_id", "target_depth_km", F.lit(None).cast("double").alias("r"), F.lit(None).cast("double").alias("w_r"))
+    weights = weights.unionByName(everywhere).join(need, ["model_id", "target_depth_km"])
+    weights = snapshots.stage(spark, weights, output_path(spark, "staging/slice_weights", root)).withColumnsRenamed({"model_id": "_model", "r": "_r"})
+
+    rows = axes.select("model_id", F.explode("lat_axis").alias("lat"), "lon_axis").repartition("model_id", "lat")
+    places = rows.select("model_id", "lat", F.explode("lon_axis").alias("lon"))
+    known = cells.unionByName(places, allowMissingColumns=True).repartition("model_id", "lat", "lon")
+    merged = current_cells(known).withColumn("r", radius_from_depth("depth_km"))
+    joined = merged.join(weights, (F.col("model_id") == F.col("_model")) & F.col("r").eqNullSafe(F.col("_r")))
+    parts = {v: F.col("w_r") * F.col(v) for v in VARIABLES}
+    aggs = [F.when(F.count(part) == F.first("_need"), F.sum(part)).alias(v) for v, part in parts.items()]
+    maps = joined.groupBy("model_id", F.col("target_depth_km").alias("depth_km"), "lat", "lon").agg(*aggs)
+    return _long(maps, ["model_id", "depth_km", "lat", "lon"], filled_variables(merged))
 
 
 def sampling_grid(spark: SparkSession, root: str, model_ids=None) -> tuple[DataFrame, DataFrame]:

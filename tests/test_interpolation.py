@@ -16,6 +16,7 @@ from mantlegrid import EARTH_RADIUS_M, VARIABLES
 from mantlegrid.operators.interp import spline_weights
 from mantlegrid.operators.sampling import model_axes, trilinear_on_grid
 from mantlegrid.operators.sections import sample_sections
+from mantlegrid.plans.grids import depth_slice_map
 
 DEPTHS = [1200.0, 50.0, 600.0, 200.0]
 LATS = [-60.0, -20.0, 10.0, 45.0, 80.0]
@@ -208,3 +209,16 @@ def test_spline_weights_with_few_knots_are_polynomial():
     assert spline_weights(np.array([1.0, 3.0]), 4.0) @ np.array([2.0, 6.0]) == pytest.approx(8.0)
     x = np.array([0.0, 1.0, 3.0])
     assert spline_weights(x, 5.0) @ quad(x) == pytest.approx(quad(5.0))
+
+
+def test_slices_shuffle_no_interpolated_values(spark, tmp_path):
+    """Columns of cells are brought together once; what they give at the map's depths stays where it is."""
+    places = "1L model_id, 1L batch_id, timestamp_ntz'2020-01-01' loaded_at, id % 3 * 300D depth_km, id div 3 % 2 * 10D lat, id div 6 * 20D lon"
+    cells = spark.range(11).selectExpr(*places.split(", "), *[f"if(id = 4, null, id * 1D) {v}" for v in VARIABLES])
+    cells.write.parquet(str(tmp_path / "grid_cells.parquet"))
+    maps = depth_slice_map(spark, str(tmp_path))
+    found = {(r.lat, r.lon): r.value for r in maps.where("variable = 'rho' and depth_km = 400").collect()}
+    assert found == {(0.0, 0.0): pytest.approx(4 / 3), (10.0, 0.0): None, (0.0, 20.0): pytest.approx(22 / 3), (10.0, 20.0): None}
+    plan = maps._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("lon#" in line for line in shuffles) and not any("target_depth_km#" in line for line in shuffles)
