@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mantlegrid import VARIABLES
 from mantlegrid.operators.cells import filled_variables
@@ -30,7 +31,7 @@ def layer_lines(cells: DataFrame) -> DataFrame:
 
     Numbers are written so that they read back exactly; missing ones as NaN.
     """
-    filled = filled_variables(cells).groupBy("model_id").agg(F.collect_set("variable").alias("filled"))
+    filled = F.broadcast(filled_variables(cells).groupBy("model_id").agg(F.collect_set("variable").alias("filled")))
     names = F.concat(F.lit(" ".join(PLACE)), *[F.when(F.array_contains("filled", v), F.lit(f" {v}")).otherwise("") for v in VARIABLES])
     values = [F.when(F.array_contains("filled", v), F.concat(F.lit(" "), F.coalesce(F.col(v).cast("string"), F.lit("NaN")))).otherwise("") for v in VARIABLES]
     line = F.concat(F.concat_ws(" ", *[F.col(c).cast("string") for c in PLACE]), *values)
@@ -45,17 +46,21 @@ def export_layer_files(spark: SparkSession, root: str) -> DataFrame:
 
     A file lies in the folder of its model and depth. The whole export is
     replaced, so no file of a withdrawn layer stays. Lines run through
-    latitude first, then longitude.
+    latitude first, then longitude. Every layer is written by a task of its
+    own; its lines are read back by as many tasks as the file has splits.
     """
     folder = output_path(spark, "layer_files", root)
     cells = snapshots.stage(spark, bipolar_cells(stored_cells(spark, root)), output_path(spark, "staging/export_cells", root))
-    lines = layer_lines(cells).repartition("model_id", "depth_km").sortWithinPartitions("model_id", "depth_km", F.col("lon").asc_nulls_first(), "lat")
+    layers = cells.select("model_id", "depth_km").distinct()
+    layers = snapshots.stage(spark, layers.withColumn("task", F.row_number().over(Window.orderBy("model_id", "depth_km"))), output_path(spark, "staging/export_layers", root))
+    lines = layer_lines(cells).join(F.broadcast(layers), ["model_id", "depth_km"]).repartitionById(max(1, layers.count()), "task")
+    lines = lines.sortWithinPartitions("model_id", "depth_km", F.col("lon").asc_nulls_first(), "lat")
     writer = lines.select("model_id", "depth_km", "line").write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("model_id", "depth_km").text(folder)
 
     stored = text.text_file_lines(spark, folder).withColumn("toks", text.tokens("line"))
     header = stored.where("line_no = 1").select("file_path", F.col("toks").alias("header"))
-    rows = stored.where("line_no > 1").join(header, "file_path")
+    rows = stored.where("line_no > 1").join(F.broadcast(header), "file_path")
 
     def field(name: str) -> F.Column:
         place = F.array_position("header", name).cast("int")

@@ -185,9 +185,10 @@ def profile_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
 def text_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Text files from storage as (file_path, file_name, line_no, line), line_no 1-based.
 
-    Spark's text reader hands every line to exactly one split, and within a
-    split keeps file order; the split start plus the running count inside
-    the split gives each line's position in its file.
+    Spark's text reader hands every line to exactly one split and keeps file
+    order within it, so a running number of all lines read places each line in
+    its split. Only one small row for each split tells where the split's lines
+    start in their file; the lines themselves stay in the tasks that read them.
     """
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -196,12 +197,10 @@ def text_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    raw = raw.withColumn("_one", F.lit(1))
-    splits = raw.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_tot"))
+    splits = raw.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_tot"), F.min("_seq").alias("_first"))
     w_split = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    starts = splits.withColumn("_start", F.coalesce(F.sum("_tot").over(w_split), F.lit(0))).drop("_tot")
-    w_in = Window.partitionBy("file_path", "_split").orderBy("_seq")
-    inner = raw.withColumn("_k", F.row_number().over(w_in))
-    return inner.join(starts, ["file_path", "_split"]).select(
-        "file_path", "file_name", (F.col("_start") + F.col("_k")).cast("long").alias("line_no"), "line"
+    before = F.coalesce(F.sum("_tot").over(w_split), F.lit(0))
+    starts = splits.select("file_path", "_split", (before + 1 - F.col("_first")).alias("_shift"))
+    return raw.join(F.broadcast(starts), ["file_path", "_split"]).select(
+        "file_path", "file_name", (F.col("_seq") + F.col("_shift")).cast("long").alias("line_no"), "line"
     )
