@@ -71,6 +71,16 @@ def test_stream_over_several_files_with_a_stop(spark, sf001, folder):
     assert spark.read.parquet(f"{table}/v=4").count() < everything.count() / 2
 
 
+def test_stream_over_many_files_takes_few_batches(spark, sf001, folder):
+    source = str(folder / "grid_cells.parquet")
+    few = some_cells(spark, sf001).where("lat > 80")
+    few.repartition(40, "lon", "depth_km", "loaded_at").write.parquet(source)
+    assert len(spark.read.parquet(source).inputFiles()) > 32
+    found = stream_cell_deliveries(spark, str(folder))
+    assert rows(found.select(CELL_TABLE_COLUMNS)) == rows(merge_revisions(few, with_stats=False).select(CELL_TABLE_COLUMNS))
+    assert len(snapshots.committed_versions(spark, output_path(spark, "cell_stream/changes", str(folder)))) <= 16
+
+
 def test_merge_writes_only_cells_that_changed(spark, sf001, folder):
     source = str(folder / "grid_cells.parquet")
     some_cells(spark, sf001).where("lat < 80").write.parquet(source)
