@@ -190,6 +190,9 @@ def text_file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     its split. Only one small row for each split tells where the split's lines
     start in their file; the lines themselves stay in the tasks that read them.
     """
+    least = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(least, None) is None:  # else splits follow the executors at hand, which may change between the two readings
+        spark.conf.set(least, spark.conf.get("spark.sql.shuffle.partitions"))
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
