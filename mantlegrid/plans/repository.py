@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,14 @@ INGESTS = GRIDDED + TEXTS
 
 
 def long_grid(grid: DataFrame, speed_unit: F.Column) -> DataFrame:
-    """One row per cell and variable, for the variables that a model has any value of."""
+    """One row per cell and variable, for the variables that a model has any value of.
+
+    Each variable is read by tasks of its own, so that rows stay together by
+    model and layer as they are stored.
+    """
     variables = [c for c in grid.columns if c not in GRID_KEYS]
-    long = grid.unpivot(GRID_KEYS, variables, "variable", "value")
-    long = long.join(filled_variables(grid, variables), ["model_id", "variable"], "left_semi")
-    units = [F.when(F.col("variable") == v, variable_units(v, speed_unit)) for v in variables]
-    return long.withColumn("unit", F.coalesce(*units))
+    each = [grid.select(*GRID_KEYS, F.lit(v).alias("variable"), F.col(v).alias("value"), variable_units(v, speed_unit).alias("unit")) for v in variables]
+    return reduce(DataFrame.unionByName, each).join(F.broadcast(filled_variables(grid, variables)), ["model_id", "variable"], "left_semi")
 
 
 def build_model_repository(spark: SparkSession, root: str) -> DataFrame:
@@ -43,14 +47,14 @@ def build_model_repository(spark: SparkSession, root: str) -> DataFrame:
         if job is ingest.ingest_anisotropic_model:  # its speeds are converted
             parts.append(long_grid(grid, F.lit("m/s")))
         else:
-            known = long_grid(grid, F.lit("speed")).join(units, "model_id")
+            known = long_grid(grid, F.lit("speed")).join(F.broadcast(units), "model_id")
             unit = F.when(F.col("unit") == "speed", F.col("velocity_unit")).otherwise(F.col("unit"))
             parts.append(known.withColumn("unit", unit).drop("velocity_unit"))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
     rows = rows.select("model_id", "r_idx", "lat_idx", "lon_idx", "variable", "unit", "r", "depth_km", "lat", "lon", "value")
-    clustered = rows.hint("rebalance", "model_id", "variable").sortWithinPartitions("model_id", "variable", "r_idx")
+    clustered = rows.sortWithinPartitions("model_id", "variable", "r_idx")
     stored = snapshots.write_table(clustered, output_path(spark, "model_repository", root), partition_by=["model_id"])
     absent = models.join(stored.select("model_id").distinct(), "model_id", "left_anti").select("model_id", "code", "layout")
     snapshots.write_table(absent, output_path(spark, "models_without_rows", root))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mantlegrid import VARIABLES
-from mantlegrid.operators import gaps, grid
+from mantlegrid.operators import canonical, gaps, grid, interp
+from mantlegrid.plans.repository import long_grid
 from mantlegrid.sources.text import text_file_lines
 
 
@@ -35,4 +36,12 @@ def test_lines_of_text_files_are_not_shuffled(spark, plan, tmp_path):
 
 def test_cells_meet_axes_and_flags_in_place(plan, cells):
     assert "SortMergeJoin" not in plan(grid.drop_repeated_meridian(cells))
+    assert "SortMergeJoin" not in plan(canonical.with_indices(cells))
     assert "SortMergeJoin" not in plan(gaps.gaps(cells))
+    weights = cells.select("model_id", F.lit(5.0).alias("target_depth_km"), F.col("depth_km").alias("src_depth_km"), F.lit(0.5).alias("w")).distinct()
+    assert "SortMergeJoin" not in plan(interp.apply_layer_weights(cells, weights, VARIABLES, needed=2))
+
+
+def test_repository_rows_stay_in_place(plan, cells):
+    indexed = canonical.canonical_columns(canonical.with_indices(cells), ["vsv", "rho"])
+    assert "SortMergeJoin" not in plan(long_grid(indexed, F.lit("m/s")))
